@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide import specs
-from eventide.operators import activity, funnels
+from eventide.operators import activity, cohorts, facets, funnels, health, periods, styles, taxonomy
 from eventide.sources import events, tables
 
 # Defaults for parameterised reports run without arguments.
@@ -33,6 +33,11 @@ DEFAULT_FUNNEL_FILTER = {
     "sources": ("facebook", "tiktok"),
 }
 DEFAULT_SOURCES = ("facebook", "Facebook", "tiktok")
+DEFAULT_CALENDAR_DAYS = 14
+DEFAULT_TREND_NAMES = ("home_view", "service_request", "iap_successful", "not_an_event")
+DEFAULT_STYLE_RANGE = (date(2025, 11, 30), date(2025, 11, 1))
+DEFAULT_EXPLORER_SEARCH = {"group": "home", "search": " Style "}
+DEFAULT_FACET_SEARCH = {"text": "IN", "k": 5}
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +165,155 @@ def funnel_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_by_source(log(spark, data_dir), funnel_spec(spark, data_dir))
+
+
+def rules(spark: SparkSession, data_dir: str) -> tuple[specs.Rule, ...]:
+    return specs.taxonomy_rules(tables.event_rules(spark, data_dir))
+
+
+# -- taxonomy ------------------------------------------------------------------
+
+
+def event_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return taxonomy.event_groups(log(spark, data_dir), rules(spark, data_dir))
+
+
+def event_group_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return taxonomy.event_group_daily(log(spark, data_dir), rules(spark, data_dir))
+
+
+# -- periods -------------------------------------------------------------------
+
+
+def period_windows(spark: SparkSession, data_dir: str, period: int = periods.DEFAULT_PERIOD) -> DataFrame:
+    return periods.period_windows(log(spark, data_dir), period)
+
+
+def calendar_window(spark: SparkSession, data_dir: str, n: int = DEFAULT_CALENDAR_DAYS) -> DataFrame:
+    return periods.calendar_window(log(spark, data_dir), n)
+
+
+def kpi_summary(spark: SparkSession, data_dir: str, period: int = periods.DEFAULT_PERIOD) -> DataFrame:
+    return periods.kpi_summary(log(spark, data_dir), period)
+
+
+def kpi_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.kpi_all_periods(log(spark, data_dir))
+
+
+def daily_cvr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.daily_cvr(log(spark, data_dir))
+
+
+def product_funnel(spark: SparkSession, data_dir: str, period: int = periods.DEFAULT_PERIOD) -> DataFrame:
+    return periods.product_funnel(log(spark, data_dir), period)
+
+
+def event_explorer(spark: SparkSession, data_dir: str, period: int = periods.DEFAULT_PERIOD) -> DataFrame:
+    return periods.event_explorer(log(spark, data_dir), rules(spark, data_dir), period)
+
+
+def explorer_search(spark: SparkSession, data_dir: str, period: int = periods.DEFAULT_PERIOD, **params) -> DataFrame:
+    p = {**DEFAULT_EXPLORER_SEARCH, **params}
+    return periods.explorer_search(event_explorer(spark, data_dir, period), p["group"], p["search"])
+
+
+def event_series_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    return periods.event_series_dense(log(spark, data_dir))
+
+
+def trend_series(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...] = DEFAULT_TREND_NAMES, period: int = periods.DEFAULT_PERIOD
+) -> DataFrame:
+    return periods.trend_series(log(spark, data_dir), names, period)
+
+
+# -- facets --------------------------------------------------------------------
+
+
+def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facets.filter_facets(log(spark, data_dir))
+
+
+def facet_search(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    p = {**DEFAULT_FACET_SEARCH, **params}
+    return facets.facet_search(filter_facets(spark, data_dir), p["text"], p["k"])
+
+
+# -- styles --------------------------------------------------------------------
+
+
+def style_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return styles.style_events(log(spark, data_dir))
+
+
+def style_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return styles.style_usage(log(spark, data_dir))
+
+
+def style_range(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    start, end = start or DEFAULT_STYLE_RANGE[0], end or DEFAULT_STYLE_RANGE[1]
+    return styles.style_range(style_usage(spark, data_dir), start, end)
+
+
+def style_range_exact(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    start, end = start or DEFAULT_STYLE_RANGE[0], end or DEFAULT_STYLE_RANGE[1]
+    return styles.style_range_exact(log(spark, data_dir), start, end)
+
+
+def style_totals(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    return styles.style_totals(style_range(spark, data_dir, start, end))
+
+
+def style_rank(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    return styles.style_rank(style_range(spark, data_dir, start, end), style_usage(spark, data_dir))
+
+
+# -- stream health -------------------------------------------------------------
+
+
+def generation_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.generation_health(log(spark, data_dir))
+
+
+def generation_health_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.generation_health_exact(log(spark, data_dir))
+
+
+def generation_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.generation_health_daily(log(spark, data_dir))
+
+
+def generation_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.generation_success(generation_health_exact(spark, data_dir))
+
+
+def session_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.session_quality(log(spark, data_dir))
+
+
+def coverage_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.coverage_status(event_inventory(spark, data_dir), tables.tracking_plan(spark, data_dir))
+
+
+def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.coverage_summary(coverage_status(spark, data_dir))
+
+
+def journey_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return health.journey_funnel(event_inventory(spark, data_dir), tables.tracking_plan(spark, data_dir))
+
+
+# -- cohorts -------------------------------------------------------------------
+
+
+def cohort_revenue(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    return cohorts.cohort_revenue(tables.payments(spark, data_dir), as_of)
+
+
+def cohort_roas(spark: SparkSession, data_dir: str, as_of: date | None = None, fx: float = cohorts.VND_PER_USD) -> DataFrame:
+    return cohorts.cohort_roas(cohort_revenue(spark, data_dir, as_of), tables.ad_spend(spark, data_dir), fx)
+
+
+def break_even(spark: SparkSession, data_dir: str, as_of: date | None = None, fx: float = cohorts.VND_PER_USD) -> DataFrame:
+    return cohorts.break_even(cohort_roas(spark, data_dir, as_of, fx))

@@ -33,29 +33,44 @@ def event_daily(log: DataFrame) -> DataFrame:
     )
 
 
-def device_day_activity(log: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def device_day_activity(
+    log: DataFrame, keys: tuple[str, ...] = (), event_counts: dict[str, str] | None = None
+) -> DataFrame:
     """One row per (keys, day, device): rows, first_open seen, distinct sessions.
 
-    Rows with a NULL device form their own group; they add to event totals only.
+    ``event_counts`` maps extra output columns to event names whose rows are
+    counted in the same pass. Rows with a NULL device form their own group;
+    they add to event totals only.
     """
     sid = param_int("ga_session_id")
+    extra = [F.count_if(F.col("event_name") == F.lit(e)).alias(c) for c, e in (event_counts or {}).items()]
     return log.groupBy(*keys, "d", DEVICE).agg(
         F.count(F.lit(1)).alias("n"),
         F.max((F.col("event_name") == "first_open").cast("int")).alias("is_new"),
         F.count_distinct(sid).alias("sessions"),
+        *extra,
     )
 
 
-def _totals_from_activity(activity: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+def _totals_from_activity(
+    activity: DataFrame, keys: tuple[str, ...] = (), event_counts: dict[str, str] | None = None
+) -> DataFrame:
     dev = _has_device()
+    extra = [F.sum(c).cast("long").alias(c) for c in (event_counts or {})]
     return activity.groupBy(*keys, "d").agg(
         F.count_if(dev).alias("dau"),
         F.count_if(dev & (F.col("is_new") == 1)).alias("new_users"),
         F.coalesce(F.sum(F.when(dev, F.col("sessions"))), F.lit(0)).cast("long").alias("sessions"),
         F.sum("n").cast("long").alias("total_events"),
+        *extra,
     )
 
 
+def daily_activity(log: DataFrame, event_counts: dict[str, str] | None = None) -> DataFrame:
+    """Daily totals plus per-day row counts of chosen event names, in one pass."""
+    return _totals_from_activity(device_day_activity(log, (), event_counts), (), event_counts)
+
+
 def daily_totals(log: DataFrame) -> DataFrame:
     """Per day: distinct devices, new devices (with first_open), sessions, rows.
 
