@@ -9,11 +9,15 @@ report is run without arguments.
 
 from __future__ import annotations
 
+import datetime as dt
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide import specs
+from eventide import session, specs
+from eventide.plans import bundle, live, refresh
+from eventide.sources import stores
+from eventide.streaming import ConsoleStore, run_incremental_refresh
 from eventide.operators import activity, cohorts, facets, funnels, health, periods, styles, taxonomy
 from eventide.sources import events, tables
 
@@ -317,3 +321,140 @@ def cohort_roas(spark: SparkSession, data_dir: str, as_of: date | None = None, f
 
 def break_even(spark: SparkSession, data_dir: str, as_of: date | None = None, fx: float = cohorts.VND_PER_USD) -> DataFrame:
     return cohorts.break_even(cohort_roas(spark, data_dir, as_of, fx))
+
+
+# -- loaders and stores --------------------------------------------------------
+#
+# Jobs that store tables write under ``out`` when given, else under a fresh
+# folder below the session's ``spark.checkpoint.dir`` (a shared folder).
+
+
+def _out(spark: SparkSession, out: str | None, label: str) -> str:
+    return out or session.run_folder(spark, label)
+
+
+def event_log_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    root = _out(spark, out, "event_log_load")
+    return stores.event_log_load(spark, tables.table_path(data_dir, "app_events"), f"{root}/events", f"{root}/quarantine")
+
+
+def payments_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    root = _out(spark, out, "payments_upsert")
+    return stores.payments_upsert(spark, tables.payments(spark, data_dir), f"{root}/payments", f"{root}/quarantine")
+
+
+def ad_spend_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    root = _out(spark, out, "ad_spend_load")
+    return stores.ad_spend_load(
+        spark, tables.ad_spend(spark, data_dir), f"{root}/ad_spend", f"{root}/staging", f"{root}/quarantine"
+    )
+
+
+DAILY_TOTALS_TYPES = {"d": "date", "dau": "bigint", "new_users": "bigint", "sessions": "bigint", "total_events": "bigint"}
+
+
+def aggregates_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    path = f"{_out(spark, out, 'aggregates')}/daily_totals.json"
+    stores.write_json_array(daily_totals(spark, data_dir), path)
+    return stores.read_json_array(spark, path, DAILY_TOTALS_TYPES)
+
+
+def report_bundle(spark: SparkSession, data_dir: str, generated_at: dt.datetime | None = None) -> DataFrame:
+    lg = log(spark, data_dir)
+    generated_at = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    tbls = {
+        "daily_totals": activity.daily_totals(lg),
+        "event_groups": taxonomy.event_groups(lg, rules(spark, data_dir)),
+        "coverage_status": coverage_status(spark, data_dir),
+        "kpis": periods.kpi_summary(lg),
+    }
+    return bundle.report_bundle(activity.date_bounds(lg), tbls, tables.funnel_steps(spark, data_dir), generated_at)
+
+
+# -- refresh jobs --------------------------------------------------------------
+
+
+def _target(spark: SparkSession, out: str | None, label: str, built_at: dt.datetime | None = None) -> refresh.Target:
+    built_at = built_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return refresh.Target(_out(spark, out, label), built_at)
+
+
+def console_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return refresh.console_refresh(spark, log(spark, data_dir), funnel_spec(spark, data_dir), _target(spark, out, "console"))
+
+
+def drop_rate_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return refresh.drop_rate_refresh(spark, log(spark, data_dir), funnel_spec(spark, data_dir), _target(spark, out, "drop_rate"))
+
+
+def stream_health_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return refresh.stream_health_refresh(
+        spark, log(spark, data_dir), tables.tracking_plan(spark, data_dir), _target(spark, out, "stream_health")
+    )
+
+
+def style_report_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return refresh.style_report_refresh(spark, log(spark, data_dir), _target(spark, out, "styles"))
+
+
+def payback_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return refresh.payback_refresh(
+        spark, tables.payments(spark, data_dir), tables.ad_spend(spark, data_dir), _target(spark, out, "payback")
+    )
+
+
+def daily_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return refresh.daily_update(
+        spark,
+        log(spark, data_dir),
+        funnel_spec(spark, data_dir),
+        tables.tracking_plan(spark, data_dir),
+        _target(spark, out, "daily_update"),
+    )
+
+
+# -- live funnel page ----------------------------------------------------------
+
+DEFAULT_LIVE_REQUEST = {
+    "date_from": "20251001",
+    "date_to": "20251130",
+    "versions": "4.3.0,4.2.1, ,4.2.0,",
+    "countries": "",
+    "sources": "facebook,,tiktok",
+}
+
+
+def live_funnel_request(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    p = {**DEFAULT_LIVE_REQUEST, **params}
+    return live.live_funnel_request(log(spark, data_dir), funnel_spec(spark, data_dir), **p)
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.filter_options(log(spark, data_dir), tables.funnel_steps(spark, data_dir))
+
+
+# -- streaming -----------------------------------------------------------------
+
+
+def _incremental(spark: SparkSession, landing: str, data_dir: str, out: str | None) -> ConsoleStore:
+    root = _out(spark, out, "incremental")
+    store = ConsoleStore(f"{root}/store")
+    run_incremental_refresh(spark, landing, store, f"{root}/checkpoint", funnel_spec(spark, data_dir))
+    return store
+
+
+def incremental_refresh(spark: SparkSession, landing: str, data_dir: str, out: str | None = None) -> DataFrame:
+    """Drain landed export files into the console store; returns the stored daily totals.
+
+    ``landing`` holds the export files in arrival order; ``data_dir`` supplies
+    the funnel spec.
+    """
+    return _incremental(spark, landing, data_dir, out).daily_totals(spark)
+
+
+def streaming_event_daily(spark: SparkSession, landing: str, data_dir: str, out: str | None = None) -> DataFrame:
+    return _incremental(spark, landing, data_dir, out).event_daily(spark)
+
+
+def streaming_feature_funnel(spark: SparkSession, landing: str, data_dir: str, out: str | None = None) -> DataFrame:
+    return _incremental(spark, landing, data_dir, out).feature_funnel(spark)

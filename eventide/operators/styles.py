@@ -84,18 +84,25 @@ def _ordered(start: date, end: date) -> tuple[date, date]:
     return (end, start) if start > end else (start, end)
 
 
-def style_range(usage: DataFrame, start: date, end: date) -> DataFrame:
+def style_range(usage: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Style usage over a date range, re-summed from the day rows.
 
     When the range covers every day of the usage table, each style's total row
     is used and ``gen_users`` is exact. Otherwise day rows in range are summed;
     ``gen_users`` is then a sum of daily distinct counts, exact only when the
-    style has at most one day in range.
+    style has at most one day in range. A missing bound is open.
     """
-    start, end = _ordered(start, end)
+    if start is not None and end is not None:
+        start, end = _ordered(start, end)
+    lo = F.lit(start) if start is not None else None
+    hi = F.lit(end) if end is not None else None
     day = usage.where(~F.col("is_total"))
-    covers = day.agg((F.min("d") >= F.lit(start)) & (F.max("d") <= F.lit(end))).scalar()
-    in_range = day.where(F.col("d").between(F.lit(start), F.lit(end)))
+    covers_lo = F.lit(True) if lo is None else F.min("d") >= lo
+    covers_hi = F.lit(True) if hi is None else F.max("d") <= hi
+    covers = day.agg(covers_lo & covers_hi).scalar()
+    in_lo = F.lit(True) if lo is None else F.col("d") >= lo
+    in_hi = F.lit(True) if hi is None else F.col("d") <= hi
+    in_range = day.where(in_lo & in_hi)
     summed = in_range.groupBy("style").agg(
         *[F.sum(c).cast("long").alias(f"r_{c}") for c in (*COUNTS, "gen_users")],
         F.count(F.lit(1)).alias("days"),
@@ -151,7 +158,7 @@ styled AS (SELECT * FROM srows WHERE style IS NOT NULL AND style NOT IN ('', '(n
 
 STYLE_EVENTS_SQL = LOG_SQL + _STYLE_ROWS + "SELECT d, event_name, user_pseudo_id, feature_name, style_raw, style FROM styled"
 
-_USAGE = _STYLE_ROWS + """
+USAGE_CTES_SQL = _STYLE_ROWS + """
 , feats AS (SELECT style, coalesce(min(feature_name), '') AS feat FROM styled GROUP BY style),
 usage AS (
   SELECT s.style, f.feat,
@@ -176,9 +183,9 @@ usage AS (
 )
 """
 
-STYLE_USAGE_SQL = LOG_SQL + _USAGE + "SELECT * FROM usage"
+STYLE_USAGE_SQL = LOG_SQL + USAGE_CTES_SQL + "SELECT * FROM usage"
 
-_RANGE = _USAGE + """
+_RANGE = USAGE_CTES_SQL + """
 , span AS (SELECT min(d) AS lo, max(d) AS hi FROM usage WHERE NOT is_total),
 covers AS (SELECT coalesce(lo >= DATE '${start}' AND hi <= DATE '${end}', true) AS c FROM span),
 summed AS (
