@@ -27,14 +27,16 @@ def final_days(raw: DataFrame) -> DataFrame:
 def tier_merge(raw: DataFrame) -> DataFrame:
     """Final rows plus intraday rows of days without final rows, multiplicity kept.
 
-    The day set is one row per calendar day of the export's span, so it is
-    broadcast; the large final branch is never shuffled or joined.
+    One scan of the export is probed against the set of finalized days. That
+    set has one row per calendar day of the export's span (a few thousand rows
+    for decades of data), so it is broadcast and the event rows are never
+    shuffled. Reading the export once, rather than once per tier, halves the
+    scan when tiers are not stored in separate partitions.
     """
-    final = raw.where(F.col("tier") == FINAL)
-    provisional = raw.where(F.col("tier") == INTRADAY).join(
-        F.broadcast(final_days(raw)), on="event_date", how="left_anti"
-    )
-    return final.unionByName(provisional.select(*raw.columns))
+    days = F.broadcast(final_days(raw).withColumn("_has_final", F.lit(True)))
+    tier = F.col("tier")
+    keep = (tier == FINAL) | ((tier == INTRADAY) & F.col("_has_final").isNull())
+    return raw.join(days, on="event_date", how="left").where(keep).select(*raw.columns)
 
 
 def event_log(raw: DataFrame) -> DataFrame:
