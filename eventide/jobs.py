@@ -205,6 +205,14 @@ def kpi_all_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.kpi_all_periods(log(spark, data_dir))
 
 
+def window_devices(spark: SparkSession, data_dir: str, period: int = periods.DEFAULT_PERIOD) -> DataFrame:
+    return periods.window_devices(log(spark, data_dir), period)
+
+
+def explorer_users_exact(spark: SparkSession, data_dir: str, period: int = periods.DEFAULT_PERIOD) -> DataFrame:
+    return periods.explorer_users_exact(log(spark, data_dir), period)
+
+
 def daily_cvr(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.daily_cvr(log(spark, data_dir))
 

@@ -24,17 +24,22 @@ def final_days(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("tier") == FINAL).select("event_date").distinct()
 
 
-def tier_merge(raw: DataFrame) -> DataFrame:
+def tier_merge(raw: DataFrame, prefer_final: bool = True) -> DataFrame:
     """Final rows plus intraday rows of days without final rows, multiplicity kept.
 
+    With ``prefer_final=False`` both tiers are kept whole, so a day present in
+    both counts twice (how a plain wildcard read over both exports behaves).
+
     One scan of the export is probed against the set of finalized days. That
     set has one row per calendar day of the export's span (a few thousand rows
     for decades of data), so it is broadcast and the event rows are never
     shuffled. Reading the export once, rather than once per tier, halves the
     scan when tiers are not stored in separate partitions.
     """
-    days = F.broadcast(final_days(raw).withColumn("_has_final", F.lit(True)))
     tier = F.col("tier")
+    if not prefer_final:
+        return raw.where(tier.isin(FINAL, INTRADAY))
+    days = F.broadcast(final_days(raw).withColumn("_has_final", F.lit(True)))
     keep = (tier == FINAL) | ((tier == INTRADAY) & F.col("_has_final").isNull())
     return raw.join(days, on="event_date", how="left").where(keep).select(*raw.columns)
 

@@ -269,3 +269,25 @@ def test_calendar_window_clamps(spark):
     assert (r["start_day"], r["end_day"]) == (D(2026, 1, 1), D(2026, 1, 5))
     r = periods.calendar_window(lg, 3).collect()[0]
     assert (r["start_day"], r["end_day"]) == (D(2026, 1, 3), D(2026, 1, 5))
+
+
+def test_both_tiers_kept_when_not_preferring_final(spark):
+    rows = [event("20260101", "home_view", "a", tier="final"), event("20260101", "home_view", "b", tier="intraday")]
+    assert events.tier_merge(frame(spark, rows), prefer_final=False).count() == 2
+
+
+def test_ordering_helpers(spark):
+    from eventide.operators import ordering
+
+    df = spark.createDataFrame(
+        [(D(2026, 1, 1), False, 5), (D(2026, 1, 3), False, 7), (None, True, 9)], "d date, is_total boolean, users bigint"
+    )
+    assert [r["d"] for r in ordering.order_by_day(df).collect()] == [D(2026, 1, 3), D(2026, 1, 1), None]
+    ex = spark.createDataFrame(
+        [("b", 3, 1, None), ("a", 3, 2, 5.0), ("c", 1, 1, -2.0)], "event_name string, events bigint, users bigint, pct double"
+    )
+    assert [r["event_name"] for r in ordering.explorer_sort(ex).collect()] == ["a", "b", "c"]
+    assert [r["event_name"] for r in ordering.explorer_sort(ex, "delta").collect()] == ["a", "c", "b"]
+    assert [r["event_name"] for r in ordering.explorer_sort(ex, "delta", ascending=True).collect()] == ["b", "c", "a"]
+    assert ordering.limit_rows(ordering.order_by_metric(ex, "events", "event_name"), 2).count() == 2
+    assert ordering.limit_rows(ex, None).count() == 3
