@@ -93,7 +93,14 @@ def funnel_from_device_days(dd: DataFrame, spec: FunnelSpec) -> DataFrame:
 
 
 def feature_funnel(log: DataFrame, spec: FunnelSpec) -> DataFrame:
-    """Distinct devices per step and distinct active devices, per day and in total."""
+    """Distinct devices per step and distinct active devices, per day and in total.
+
+    The period total re-aggregates the merged device-day rows by device. A
+    single aggregation over the grouping sets (day, device) and (device) was
+    measured too: export files are day-aligned, so each map task emits about
+    as many (device) rows as (day, device) rows, and the shuffle is no smaller
+    while the map side does twice the hashing.
+    """
     return funnel_from_device_days(device_day_masks(log, spec), spec)
 
 
