@@ -138,15 +138,18 @@ def filtered_funnel(
 
     Source membership looks at the whole log, ignoring the other filters: a
     device qualifies by any referrer event, whenever it happened. Active
-    devices are filtered the same way as the steps.
+    devices are filtered the same way as the steps. Membership is a property
+    of the device, so it is applied to the device-day rows after they are
+    combined rather than to event rows: the join never shuffles raw events,
+    and a device with a tenth of all rows is a handful of rows by then.
     """
     from eventide.sources.events import date_range_scan, event_slice
 
     base = event_slice(date_range_scan(log, start, end), versions=versions, countries=countries)
+    dd = device_day_masks(base, spec)
     if sources:
-        members = install_source_devices(log, sources)
-        base = base.join(members, on=DEVICE, how="left_semi")
-    return feature_funnel(base, spec)
+        dd = dd.join(install_source_devices(log, sources), on=DEVICE, how="left_semi")
+    return funnel_from_device_days(dd, spec)
 
 
 def funnel_rates(funnel: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Web stream health: generation latency and success, session quality, coverage, journeys.
 
 Exact quantiles are computed from the distribution of distinct durations:
-``(group, duration) -> rows`` is aggregated first (map-side combined), then a
-running count over each group's distinct durations finds the value at rank
-``ceil(q * n)``. A group's work is bounded by its number of distinct duration
+``(group, event, duration) -> rows`` is aggregated first (map-side combined;
+the generation counts come from the same aggregate, so the log is scanned
+once), then a running count over each group's distinct durations finds the
+value at rank ``ceil(q * n)``. A group's work is bounded by its number of distinct duration
 values, not by its number of events, so a model with a third of all
 generations does not pull its raw rows into one task.
 """
@@ -41,12 +42,16 @@ def generation_rows(log: DataFrame, stream_id: str = WEB_APP_STREAM, keys: tuple
     )
 
 
-def _counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.count_if(F.col("event_name") == START).alias("starts"),
-        F.count_if(F.col("event_name") == SUCCESS).alias("ok"),
-        F.count_if(F.col("event_name") == FAIL).alias("failed"),
-    )
+def _distribution(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, event, duration) -> rows: the one aggregate both counts and quantiles use."""
+    return rows.groupBy(*keys, "event_name", "ms").agg(F.count(F.lit(1)).alias("c"))
+
+
+def _counts_from(dist: DataFrame, keys: list[str]) -> DataFrame:
+    def n(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("event_name") == name, F.col("c"))), F.lit(0)).cast("long")
+
+    return dist.groupBy(*keys).agg(n(START).alias("starts"), n(SUCCESS).alias("ok"), n(FAIL).alias("failed"))
 
 
 def _ceil_rank(n: Column, pct: int) -> Column:
@@ -55,9 +60,13 @@ def _ceil_rank(n: Column, pct: int) -> Column:
     return ((top - top % 100) / 100).cast("long")
 
 
-def exact_quantiles(rows: DataFrame, keys: list[str], pcts: tuple[int, ...]) -> DataFrame:
-    """Per group: the duration at rank ``ceil(p/100 * n)`` for each percent ``p``."""
-    dist = rows.where(F.col("ms").isNotNull()).groupBy(*keys, "ms").agg(F.count(F.lit(1)).alias("c"))
+def exact_quantiles(dist: DataFrame, keys: list[str], pcts: tuple[int, ...]) -> DataFrame:
+    """Per group: the duration at rank ``ceil(p/100 * n)`` for each percent ``p``.
+
+    ``dist`` holds (keys, ..., ms, c) row counts; it is re-summed per
+    (keys, ms) over non-NULL durations first.
+    """
+    dist = dist.where(F.col("ms").isNotNull()).groupBy(*keys, "ms").agg(F.sum("c").alias("c"))
     w = Window.partitionBy(*keys).orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = Window.partitionBy(*keys)
     ranked = dist.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(total))
@@ -72,10 +81,10 @@ def generation_health_exact(log: DataFrame, stream_id: str = WEB_APP_STREAM) ->
     Durations of successes and failures both count, so a model with no
     success can still have quantiles.
     """
-    rows = generation_rows(log, stream_id)
     keys = ["model_id", "agent_id"]
-    q = exact_quantiles(rows, keys, (50, 95))
-    return _counts(rows, keys).join(q, on=keys, how="left").select(
+    dist = _distribution(generation_rows(log, stream_id), keys)
+    q = exact_quantiles(dist, keys, (50, 95))
+    return _counts_from(dist, keys).join(q, on=keys, how="left").select(
         *keys,
         "starts",
         "ok",
@@ -107,10 +116,10 @@ def generation_health(log: DataFrame, stream_id: str = WEB_APP_STREAM) -> DataFr
 
 def generation_health_daily(log: DataFrame, stream_id: str = WEB_APP_STREAM) -> DataFrame:
     """Per day, model and agent: counts and exact median seconds."""
-    rows = generation_rows(log, stream_id, ("d",))
     keys = ["d", "model_id", "agent_id"]
-    q = exact_quantiles(rows, keys, (50,))
-    return _counts(rows, keys).join(q, on=keys, how="left").select(
+    dist = _distribution(generation_rows(log, stream_id, ("d",)), keys)
+    q = exact_quantiles(dist, keys, (50,))
+    return _counts_from(dist, keys).join(q, on=keys, how="left").select(
         *keys, "starts", "ok", "failed", tenths_of_seconds(F.col("q50")).alias("p50_s")
     )
 
