@@ -9,7 +9,7 @@ Spark expressions, so Catalyst prunes columns, pushes filters into the Parquet
 scan and plans the shuffles. Layout:
 
 - ``eventide.schema``: declared schemas of the input tables.
-- ``eventide.specs``: funnel steps, taxonomy rules and the tracking plan,
+- ``eventide.specs``: funnel steps and taxonomy rules,
   compiled into Column expressions.
 - ``eventide.functions``: column helpers (event parameters, rounding, text).
 - ``eventide.sources``: reading the event log, tier merge, loaders and stores.

@@ -1,10 +1,10 @@
 """Declarative specs and their compilation into Column expressions.
 
-Funnel steps, taxonomy rules and the tracking plan are small configuration
-tables. They are read once on the driver, with a hard bound on their size, and
-compiled into native expressions, so matching an event against 60 steps or 37
-rules is a code-generated ``CASE`` over one row and never a join that
-multiplies rows.
+Funnel steps and taxonomy rules are small configuration tables. They are
+read once on the driver, with a hard bound on their size, and compiled into
+native expressions, so matching an event against 60 steps or 37 rules is a
+code-generated ``CASE`` over one row and never a join that multiplies rows.
+(The tracking plan stays a DataFrame: it is only joined to aggregates.)
 """
 
 from __future__ import annotations
@@ -160,21 +160,3 @@ def classify_event(rules: tuple[Rule, ...], name: Column, default: str = "other"
             raise ValueError(f"unknown match_kind {r.match_kind!r}")
         expr = F.when(cond, F.lit(r.grp)) if expr is None else expr.when(cond, F.lit(r.grp))
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
-
-
-@dataclass(frozen=True)
-class PlannedEvent:
-    event_name: str
-    declared_order: int
-    stream_id: str
-    deployed: bool
-    journey: str | None
-    journey_order: int | None
-
-
-def tracking_plan(plan: DataFrame) -> tuple[PlannedEvent, ...]:
-    rows = _bounded_rows(
-        plan.select("event_name", "declared_order", "stream_id", "deployed", "journey", "journey_order"),
-        "tracking_plan",
-    )
-    return tuple(sorted((PlannedEvent(*r) for r in rows), key=lambda p: p.declared_order))
