@@ -44,9 +44,27 @@ def tier_merge(raw: DataFrame, prefer_final: bool = True) -> DataFrame:
     return raw.join(days, on="event_date", how="left").where(keep).select(*raw.columns)
 
 
+def day_index(raw: DataFrame) -> DataFrame:
+    """One row per distinct ``event_date``: whether it has final rows, and the parsed day.
+
+    Bounded by the number of calendar days in the export's span.
+    """
+    finals = F.max((F.col("tier") == FINAL).cast("int")).alias("_finals")
+    return raw.groupBy("event_date").agg(finals).withColumn("_day", event_day())
+
+
 def event_log(raw: DataFrame) -> DataFrame:
-    """The tier-merged log with ``d``, the parsed day, added."""
-    return tier_merge(raw).withColumn("d", event_day())
+    """The tier-merged log with ``d``, the parsed day, added.
+
+    The per-day index is broadcast and probed once per row: it decides the
+    tier rule and supplies the parsed day, so each shard string is parsed once
+    per day rather than once per event.
+    """
+    days = F.broadcast(day_index(raw))
+    tier = F.col("tier")
+    keep = (tier == FINAL) | ((tier == INTRADAY) & (F.coalesce(F.col("_finals"), F.lit(0)) == 0))
+    joined = raw.join(days, on="event_date", how="left").where(keep)
+    return joined.select(*raw.columns, F.col("_day").alias("d"))
 
 
 def tier_overlap(raw: DataFrame) -> DataFrame:
