@@ -49,27 +49,39 @@ def device_day_masks(log: DataFrame, spec: FunnelSpec) -> DataFrame:
 
 
 def _step_counts(grouped, spec: FunnelSpec) -> DataFrame:
-    dev = F.col(DEVICE).isNotNull()
-    return grouped.agg(
-        F.count_if(dev).alias("user_active"),
-        *[F.count_if(dev & has_step(spec, i)).alias(f"s{i}") for i in range(len(spec.steps))],
-    )
+    """Active devices and devices per step bit, one ``count_if`` each.
+
+    The aggregates only involve mask columns and integer bits, so each is
+    written as one expression string: building 61 nested Column trees through
+    the Python bridge costs more than running the aggregation on small data.
+    """
+    dev = f"{DEVICE} IS NOT NULL"
+    aggs = [F.expr(f"count_if({dev})").alias("user_active")]
+    for i in range(len(spec.steps)):
+        col_name, bit = spec.slot(i)
+        aggs.append(F.expr(f"count_if({dev} AND ({col_name} & {bit}) != 0)").alias(f"s{i}"))
+    return grouped.agg(*aggs)
+
+
+def step_table(spark, spec: FunnelSpec) -> DataFrame:
+    """The spec as a small DataFrame keyed by the wide column name of each step."""
+    rows = [(f"s{i}", s.feature, s.step_order, s.step_key) for i, s in enumerate(spec.steps)]
+    return spark.createDataFrame(rows, "_step string, feature string, step_order int, step_key string")
 
 
 def _to_long(wide: DataFrame, spec: FunnelSpec, keys: list[Column]) -> DataFrame:
-    """One row per step from one wide row of step counts."""
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(s.feature).alias("feature"),
-                F.lit(s.step_order).alias("step_order"),
-                F.lit(s.step_key).alias("step_key"),
-                F.col(f"s{i}").alias("users"),
-            )
-            for i, s in enumerate(spec.steps)
-        ]
-    )
-    return wide.select(*keys, F.inline(entries), F.col("user_active"))
+    """One row per step from one wide row of step counts.
+
+    ``unpivot`` turns the step columns into rows; the step's feature, order
+    and key come from a broadcast equi-join to the spec table, whose size is
+    bounded by the spec limit.
+    """
+    values = [f"s{i}" for i in range(len(spec.steps))]
+    keyed = wide.select(*keys, "user_active", *values)
+    ids = [c for c in keyed.columns if c not in values]
+    long = keyed.unpivot(ids, values, "_step", "users")
+    steps = F.broadcast(step_table(wide.sparkSession, spec))
+    return long.join(steps, on="_step", how="inner").drop("_step")
 
 
 def funnel_from_device_days(dd: DataFrame, spec: FunnelSpec) -> DataFrame:
@@ -216,27 +228,22 @@ def funnel_by_source(log: DataFrame, spec: FunnelSpec) -> DataFrame:
 def event_step_matches(log: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Which steps each (event name, feature name) combination satisfies, with its rows.
 
-    Rows are first reduced to distinct combinations, so the step test runs on
-    a few hundred rows rather than on every event.
+    Rows are first reduced to distinct combinations (a few hundred), which are
+    then equi-joined on the event name to the broadcast step table and kept
+    where the feature name is accepted.
     """
     combos = log.groupBy("event_name", param_string("feature_name").alias("feature_name")).agg(
         F.count(F.lit(1)).alias("events")
     )
-    with_masks = combos.select(
-        "event_name", "feature_name", "events", *mask_expressions(spec, F.col("event_name"), F.col("feature_name"))
+    rows = [(s.feature, s.step_key, s.event_name, None if s.feature_names is None else list(s.feature_names)) for s in spec.steps]
+    steps = log.sparkSession.createDataFrame(
+        rows, "feature string, step_key string, event_name string, feature_names array<string>"
     )
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(s.feature).alias("feature"),
-                F.lit(s.step_key).alias("step_key"),
-                has_step(spec, i).alias("hit"),
-            )
-            for i, s in enumerate(spec.steps)
-        ]
+    joined = combos.join(F.broadcast(steps), on="event_name", how="inner")
+    accepted = F.col("feature_names").isNull() | F.coalesce(
+        F.array_contains(F.col("feature_names"), F.col("feature_name")), F.lit(False)
     )
-    exploded = with_masks.select("event_name", "feature_name", "events", F.inline(entries))
-    return exploded.where("hit").select("event_name", "feature_name", "feature", "step_key", "events")
+    return joined.where(accepted).select("event_name", "feature_name", "feature", "step_key", "events")
 
 
 def drop_rate_report(rates: DataFrame) -> DataFrame:
