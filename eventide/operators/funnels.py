@@ -3,7 +3,7 @@
 Plan (the same for every funnel variant):
 
 1. Each event row gets one ``long`` mask per 63 steps with the bits of every
-   step it matches (a code-generated ``CASE`` on the event name).
+   step it matches, from a broadcast lookup keyed by event name.
 2. ``bit_or`` the masks per (day, device). This is the compact device-day
    store: one row per active device and day, whatever the event volume.
 3. Day rows: per day, ``count_if`` of each step bit among devices.
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.params import param_string
-from eventide.specs import FunnelSpec, has_step, mask_expressions
+from eventide.specs import FunnelSpec, has_step, step_lookup_rows
 from eventide.sources.events import LOG_SQL
 
 DEVICE = "user_pseudo_id"
@@ -33,9 +33,27 @@ FUNNEL_COLUMNS = ["d", "is_total", "feature", "step_order", "step_key", "users",
 
 
 def step_masks(log: DataFrame, spec: FunnelSpec, keys: tuple[str, ...] = ("d",)) -> DataFrame:
-    """Narrow projection: keys, device and the step masks of each event row."""
-    masks = mask_expressions(spec, F.col("event_name"), param_string("feature_name"))
-    return log.select(*keys, DEVICE, *masks)
+    """Narrow projection: keys, device and the step masks of each event row.
+
+    Each row probes a broadcast lookup keyed by event name (one row per
+    distinct step event, bounded by the spec limit) for its unconditional
+    step bits; steps limited to some feature names add their bit when the
+    row's ``feature_name`` is accepted. A hash probe per row replaces a
+    comparison chain that would grow with the spec.
+    """
+    rows, ddl, slots = step_lookup_rows(spec)
+    lookup = log.sparkSession.createDataFrame(rows, ddl)
+    joined = log.join(F.broadcast(lookup), on="event_name", how="left")
+    feature = param_string("feature_name")
+    zero = F.lit(0).cast("long")
+    masks = []
+    for k, name in enumerate(spec.mask_columns):
+        mask = F.coalesce(F.col(f"_base_{k}"), zero)
+        for j in range(slots):
+            accepted = (F.col(f"_fm_{j}") == k) & F.array_contains(F.col(f"_fnames_{j}"), feature)
+            mask = mask.bitwiseOR(F.when(accepted, F.col(f"_fbit_{j}")).otherwise(zero))
+        masks.append(mask.alias(name))
+    return joined.select(*keys, DEVICE, *masks)
 
 
 def device_masks(rows: DataFrame, spec: FunnelSpec, keys: tuple[str, ...]) -> DataFrame:
@@ -191,7 +209,7 @@ def funnel_by_dimension(log: DataFrame, spec: FunnelSpec, dimension: Column, nam
     A NULL value is its own group. A device seen under several values counts
     in each, which is why these cannot be summed from a single funnel.
     """
-    rows = log.select(dimension.alias(name), DEVICE, *mask_expressions(spec, F.col("event_name"), param_string("feature_name")))
+    rows = step_masks(log.withColumn(name, dimension), spec, (name,))
     per_device = device_masks(rows, spec, (name,))
     return _long_by_group(_step_counts(per_device.groupBy(name), spec), spec, name)
 

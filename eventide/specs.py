@@ -1,17 +1,15 @@
 """Declarative specs and their compilation into Column expressions.
 
 Funnel steps and taxonomy rules are small configuration tables. They are
-read once on the driver, with a hard bound on their size, and compiled into
-native expressions, so matching an event against 60 steps or 37 rules is a
-code-generated ``CASE`` over one row and never a join that multiplies rows.
+read once on the driver, with a hard bound on their size. Funnel steps become
+a small broadcast lookup keyed by event name (one hash probe per event, never
+a join that multiplies rows); taxonomy rules become an ordered ``CASE``.
 (The tracking plan stays a DataFrame: it is only joined to aggregates.)
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,37 +90,34 @@ def step_match(step: FunnelStep, event_name: Column, feature_name: Column) -> Co
     return cond
 
 
-def mask_expressions(spec: FunnelSpec, event_name: Column, feature_name: Column) -> list[Column]:
-    """One ``long`` per mask column with the bits of every step the row matches.
+def step_lookup_rows(spec: FunnelSpec) -> tuple[list[tuple], str, int]:
+    """One row per distinct step event, for a small broadcast lookup table.
 
-    Steps are grouped by event name into a single ``CASE`` so a row is compared
-    with each distinct event name at most once.
+    Columns: the event name; ``_base_k``, its unconditional step bits in mask
+    column ``k``; and ``slots`` groups (``_fm_j``, ``_fbit_j``, ``_fnames_j``)
+    for the steps of that event limited to some feature names (mask column,
+    bit, accepted names). ``slots`` is the largest number of such steps on one
+    event. Returns the rows, their DDL schema and ``slots``.
     """
-    by_event: dict[str, list[int]] = {}
+    n = len(spec.mask_columns)
+    by_event: dict[str, tuple[list[int], list[tuple[int, int, list[str]]]]] = {}
     for i, s in enumerate(spec.steps):
-        by_event.setdefault(s.event_name, []).append(i)
-    out = []
-    for mcol in spec.mask_columns:
-        expr = None
-        for ev, idxs in by_event.items():
-            terms = []
-            for i in idxs:
-                col_name, bit = spec.slot(i)
-                if col_name != mcol:
-                    continue
-                step = spec.steps[i]
-                if step.feature_names is None:
-                    terms.append(F.lit(bit))
-                else:
-                    hit = F.coalesce(feature_name.isin(*step.feature_names), F.lit(False))
-                    terms.append(F.when(hit, F.lit(bit)).otherwise(F.lit(0)))
-            if not terms:
-                continue
-            value = reduce(lambda a, b: a.bitwiseOR(b), terms)
-            cond = event_name == F.lit(ev)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        out.append((F.lit(0) if expr is None else expr.otherwise(F.lit(0))).cast("long").alias(mcol))
-    return out
+        base, filtered = by_event.setdefault(s.event_name, ([0] * n, []))
+        col_name, bit = spec.slot(i)
+        k = spec.mask_columns.index(col_name)
+        if s.feature_names is None:
+            base[k] |= bit
+        else:
+            filtered.append((k, bit, list(s.feature_names)))
+    slots = max((len(f) for _, f in by_event.values()), default=0)
+    rows = []
+    for ev, (base, filtered) in by_event.items():
+        padded = filtered + [(None, None, None)] * (slots - len(filtered))
+        rows.append((ev, *base, *[v for slot in padded for v in slot]))
+    cols = [f"_base_{k} bigint" for k in range(n)]
+    for j in range(slots):
+        cols += [f"_fm_{j} int", f"_fbit_{j} bigint", f"_fnames_{j} array<string>"]
+    return rows, "event_name string, " + ", ".join(cols), slots
 
 
 def has_step(spec: FunnelSpec, i: int) -> Column:

@@ -291,3 +291,13 @@ def test_ordering_helpers(spark):
     assert [r["event_name"] for r in ordering.explorer_sort(ex, "delta", ascending=True).collect()] == ["b", "c", "a"]
     assert ordering.limit_rows(ordering.order_by_metric(ex, "events", "event_name"), 2).count() == 2
     assert ordering.limit_rows(ex, None).count() == 3
+
+
+def test_step_match_predicate(spark):
+    step = specs.FunnelStep("i2i", 2, "click_style", "home_style_click", ("I2I", "IMAGE"))
+    df = spark.createDataFrame(
+        [("home_style_click", "IMAGE"), ("home_style_click", None), ("home_style_click", "image"), ("home_view", "I2I")],
+        "event_name string, feature_name string",
+    )
+    got = [r[0] for r in df.select(specs.step_match(step, F.col("event_name"), F.col("feature_name"))).collect()]
+    assert got == [True, False, False, False]

@@ -30,9 +30,31 @@ def test_no_python_evaluation(spark, name):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_funnel_reads_only_needed_columns_and_no_expand(spark):
-    plan = physical(jobs.feature_funnel(spark, data_dir("sf0.001")))
-    assert "Expand" not in plan
+def _children(node):
+    seq = node.children()
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _expands_event_rows(node) -> bool:
+    """True when some Expand reaches a file scan without an aggregate in between."""
+
+    def reaches_scan(n) -> bool:
+        name = n.nodeName()
+        if "HashAggregate" in name or "ObjectHashAggregate" in name:
+            return False
+        if "Scan" in name:
+            return True
+        return any(reaches_scan(c) for c in _children(n))
+
+    if node.nodeName() == "Expand" and reaches_scan(node):
+        return True
+    return any(_expands_event_rows(c) for c in _children(node))
+
+
+def test_funnel_reads_only_needed_columns_and_expands_no_event_rows(spark):
+    df = jobs.feature_funnel(spark, data_dir("sf0.001"))
+    assert not _expands_event_rows(df._jdf.queryExecution().sparkPlan())
+    plan = physical(df)
     for unused in ("loaded_at", "event_ts", "geo", "app_info", "user_id"):
         assert f"{unused}:" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
