@@ -438,7 +438,8 @@ def live_funnel_request(spark: SparkSession, data_dir: str, **params) -> DataFra
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live.filter_options(log(spark, data_dir), tables.funnel_steps(spark, data_dir))
+    """The summary row; ``live.filter_options`` also returns the spec and facet list."""
+    return live.filter_options(log(spark, data_dir), tables.funnel_steps(spark, data_dir)).summary
 
 
 # -- streaming -----------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,23 +56,40 @@ def live_funnel_request(
     return funnels.filtered_funnel(log, spec, start, end, parse_list(versions), parse_list(countries), parse_list(sources))
 
 
-def filter_options(log: DataFrame, steps: DataFrame) -> DataFrame:
-    """One row: the log's first and last day, funnel spec size and facet count.
+@dataclass(frozen=True)
+class FilterOptions:
+    """What the live funnel page loads before a request.
 
-    The four figures are independent aggregates combined as scalar subqueries
-    on the bounds row, so no join is needed.
+    ``summary`` is one row (first and last day, feature and step counts, facet
+    count); ``spec`` is the funnel step table; ``facets`` is the facet list,
+    rows as ``filter_facets``.
     """
+
+    summary: DataFrame
+    spec: DataFrame
+    facets: DataFrame
+
+
+def filter_options(log: DataFrame, steps: DataFrame) -> FilterOptions:
+    """The log's day range, the funnel spec and its size, and the facet list.
+
+    The summary's figures are independent aggregates combined as scalar
+    subqueries on the bounds row, so no join is needed.
+    """
+    facet_list = facets.filter_facets(log)
+    spec = steps.select("feature", "step_order", "step_key", "event_name", "feature_names")
     bounds = log.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    n_features = steps.agg(F.count_distinct("feature")).scalar()
-    n_steps = steps.agg(F.count(F.lit(1))).scalar()
-    n_facets = facets.filter_facets(log).agg(F.count(F.lit(1))).scalar()
-    return bounds.select(
+    n_features = spec.agg(F.count_distinct("feature")).scalar()
+    n_steps = spec.agg(F.count(F.lit(1))).scalar()
+    n_facets = facet_list.agg(F.count(F.lit(1))).scalar()
+    summary = bounds.select(
         "lo",
         "hi",
         n_features.cast("long").alias("features"),
         n_steps.cast("long").alias("steps"),
         n_facets.cast("long").alias("facet_values"),
     )
+    return FilterOptions(summary, spec, facet_list)
 
 
 FILTER_OPTIONS_SQL = """

@@ -301,3 +301,15 @@ def test_step_match_predicate(spark):
     )
     got = [r[0] for r in df.select(specs.step_match(step, F.col("event_name"), F.col("feature_name"))).collect()]
     assert got == [True, False, False, False]
+
+
+def test_filter_options_returns_spec_and_facets(spark):
+    from eventide.plans import live as live_plan
+
+    folder = data_dir("sf0.001")
+    lg = events.event_log(tables.app_events(spark, folder))
+    opts = live_plan.filter_options(lg, tables.funnel_steps(spark, folder))
+    summary = opts.summary.collect()[0]
+    assert summary["steps"] == opts.spec.count() == 60
+    assert summary["facet_values"] == opts.facets.count()
+    assert summary["features"] == 7
