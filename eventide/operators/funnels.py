@@ -222,25 +222,21 @@ def funnel_by_country(log: DataFrame, spec: FunnelSpec) -> DataFrame:
     return funnel_by_dimension(log, spec, F.col("geo.country"), "country")
 
 
-def source_members(log: DataFrame) -> DataFrame:
-    """(device, source) for every source named by a device's referrer events."""
-    return (
-        log.where((F.col("event_name") == REFERRER_EVENT) & F.col(DEVICE).isNotNull())
-        .select(DEVICE, param_string("utm_source").alias("source"))
-        .where(F.col("source").isNotNull())
-        .distinct()
-    )
-
-
 def funnel_by_source(log: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Period funnel for the member devices of each install source.
 
-    Per-device masks (one row per device) are joined to memberships on the
-    device id; both sides are keyed by device, so no key is hot.
+    One aggregation per device collects both its step masks and the set of
+    sources its referrer events name (a handful per device, merged map-side
+    like the masks), then each device is counted once under each of its
+    sources: one scan and one shuffle, and no join of two device-sized sides.
     """
-    per_device = device_masks(step_masks(log, spec, keys=()), spec, ()).where(F.col(DEVICE).isNotNull())
-    joined = source_members(log).join(per_device, on=DEVICE, how="inner")
-    return _long_by_group(_step_counts(joined.groupBy("source"), spec), spec, "source")
+    src = F.when(F.col("event_name") == REFERRER_EVENT, param_string("utm_source"))
+    rows = step_masks(log.withColumn("_source", src), spec, keys=("_source",))
+    per_device = rows.where(F.col(DEVICE).isNotNull()).groupBy(DEVICE).agg(
+        *[F.bit_or(c).alias(c) for c in spec.mask_columns], F.collect_set("_source").alias("_sources")
+    )
+    members = per_device.select(DEVICE, *spec.mask_columns, F.explode("_sources").alias("source"))
+    return _long_by_group(_step_counts(members.groupBy("source"), spec), spec, "source")
 
 
 def event_step_matches(log: DataFrame, spec: FunnelSpec) -> DataFrame:
