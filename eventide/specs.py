@@ -62,23 +62,18 @@ class FunnelSpec:
 
 def funnel_spec(steps: DataFrame) -> FunnelSpec:
     """Read a ``funnel_steps`` table into a spec, ordered by feature and step order."""
-    rows = _bounded_rows(
-        steps.select("feature", "step_order", "step_key", "event_name", "feature_names").distinct(),
-        "funnel_steps",
-    )
-    parsed = sorted(
-        (
-            FunnelStep(
-                r["feature"],
-                int(r["step_order"]),
-                r["step_key"],
-                r["event_name"],
-                None if r["feature_names"] is None else tuple(r["feature_names"]),
-            )
-            for r in rows
-        ),
-        key=lambda s: (s.feature, s.step_order, s.step_key),
-    )
+    rows = _bounded_rows(steps.select("feature", "step_order", "step_key", "event_name", "feature_names"), "funnel_steps")
+    unique = {
+        FunnelStep(
+            r["feature"],
+            int(r["step_order"]),
+            r["step_key"],
+            r["event_name"],
+            None if r["feature_names"] is None else tuple(r["feature_names"]),
+        )
+        for r in rows
+    }
+    parsed = sorted(unique, key=lambda s: (s.feature, s.step_order, s.step_key))
     return FunnelSpec(tuple(parsed))
 
 
@@ -136,7 +131,7 @@ class Rule:
 
 def taxonomy_rules(rules: DataFrame) -> tuple[Rule, ...]:
     rows = _bounded_rows(rules.select("rule_order", "grp", "match_kind", "pattern"), "event_rules")
-    return tuple(sorted((Rule(int(r[0]), r[1], r[2], r[3]) for r in rows), key=lambda r: r.rule_order))
+    return tuple(sorted({Rule(int(r[0]), r[1], r[2], r[3]) for r in rows}, key=lambda r: r.rule_order))
 
 
 def classify_event(rules: tuple[Rule, ...], name: Column, default: str = "other") -> Column:
