@@ -343,7 +343,7 @@ def _out(spark: SparkSession, out: str | None, label: str) -> str:
 
 def event_log_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     root = _out(spark, out, "event_log_load")
-    return stores.event_log_load(spark, tables.table_path(data_dir, "app_events"), f"{root}/events", f"{root}/quarantine")
+    return stores.event_log_load(spark, tables.table_path(data_dir, "app_events"), f"{root}/events")
 
 
 def payments_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ Stores are folders of Parquet written by Spark. Loads are idempotent:
 
 - The event store is partitioned by ``event_date`` and ``tier`` and written
   with dynamic partition overwrite, so a rerun replaces the partitions it
-  touches and leaves the others alone.
+  touches and leaves the others alone. Valid and rejected rows are written
+  by the same job, so the export is read once.
 - The payment store is append-only by load batch; a merge appends only
   transactions the store does not hold yet, so replaying a load appends
   nothing.
@@ -53,27 +54,44 @@ def event_row_checks() -> list[tuple[str, Column]]:
     ]
 
 
-def event_log_load(spark: SparkSession, source: str, store: str, quarantine: str, load_id: str | None = None) -> DataFrame:
-    """Load export shards into the day/tier-partitioned event store.
+VALID = "valid"
+QUARANTINE = "quarantine"
 
-    Rows are read under the declared schema, validated, and stored unchanged
-    (repeated rows kept: downstream counts count rows). Returns one row per
-    stored (event_date, tier) partition with its row count, read back from
-    the store.
+
+def event_store(target: str) -> str:
+    """Folder of the loaded, valid export rows (partitioned by event_date and tier)."""
+    return f"{target.rstrip('/')}/status={VALID}"
+
+
+def event_quarantine(target: str) -> str:
+    """Folder of rejected export rows, each with the reason it was rejected."""
+    return f"{target.rstrip('/')}/status={QUARANTINE}"
+
+
+def event_log_load(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Load export shards: valid rows to the day/tier store, invalid rows to quarantine.
+
+    Rows are read under the declared schema and validated; both outcomes are
+    written by one job, partitioned by (status, event_date, tier), so the
+    export is read once. Valid rows are stored unchanged (repeated rows kept:
+    downstream counts count rows) under ``event_store(target)``; rejected
+    rows carry a ``reason`` under ``event_quarantine(target)``. Dynamic
+    partition overwrite replaces exactly the partitions a rerun touches.
+    Returns one row per stored (event_date, tier) partition with its row
+    count, read back from the store.
     """
-    load_id = load_id or uuid.uuid4().hex[:12]
     raw = spark.read.schema(S.APP_EVENTS).parquet(source)
-    checked = raw.withColumn("_reason", _first_failure(event_row_checks()))
-    valid = checked.where(F.col("_reason").isNull()).drop("_reason")
+    reason = _first_failure(event_row_checks())
+    checked = raw.withColumn("reason", reason).withColumn(
+        "status", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINE))
+    )
     (
-        valid.write.mode("overwrite")
+        checked.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "tier")
-        .parquet(store)
+        .partitionBy("status", "event_date", "tier")
+        .parquet(target)
     )
-    bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/load_id={load_id}")
-    stored = spark.read.schema(S.APP_EVENTS).parquet(store)
+    stored = spark.read.schema(S.APP_EVENTS).parquet(event_store(target))
     return stored.groupBy("event_date", "tier").agg(F.count(F.lit(1)).alias("row_count"))
 
 

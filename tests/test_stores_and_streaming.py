@@ -47,12 +47,15 @@ def test_event_log_load_quarantines_and_reruns(spark):
         event("20260102", "home_view", "b", tier="draft"),
     ]
     frame(spark, rows).write.parquet(src)
-    first = sorted(tuple(r) for r in stores.event_log_load(spark, src, f"{root}/store", f"{root}/q", "one").collect())
+    target = f"{root}/events"
+    first = sorted(tuple(r) for r in stores.event_log_load(spark, src, target).collect())
     assert first == [("20260101", "final", 2), ("20260102", "intraday", 1)]
-    again = sorted(tuple(r) for r in stores.event_log_load(spark, src, f"{root}/store", f"{root}/q", "one").collect())
+    again = sorted(tuple(r) for r in stores.event_log_load(spark, src, target).collect())
     assert again == first
-    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{root}/q").collect())
-    assert reasons == ["bad_event_date", "bad_tier", "missing_event_name"]
+    quarantined = spark.read.parquet(stores.event_quarantine(target)).collect()
+    assert sorted(r["reason"] for r in quarantined) == ["bad_event_date", "bad_tier", "missing_event_name"]
+    stored = spark.read.parquet(stores.event_store(target))
+    assert stored.where(F.col("reason").isNotNull()).count() == 0 and stored.count() == 3
 
 
 def test_payments_upsert_is_idempotent(spark):
