@@ -19,9 +19,21 @@ FINAL = "final"
 INTRADAY = "intraday"
 
 
-def final_days(raw: DataFrame) -> DataFrame:
-    """Distinct ``event_date`` of final rows: at most one row per calendar day."""
-    return raw.where(F.col("tier") == FINAL).select("event_date").distinct()
+def day_index(raw: DataFrame) -> DataFrame:
+    """One row per distinct ``event_date``: whether it has final rows, and the parsed day.
+
+    Bounded by the number of calendar days in the export's span.
+    """
+    finals = F.max((F.col("tier") == FINAL).cast("int")).alias("_finals")
+    return raw.groupBy("event_date").agg(finals).withColumn("_day", event_day())
+
+
+def _merged(raw: DataFrame) -> DataFrame:
+    """Rows kept by the tier rule, with the day index columns attached."""
+    days = F.broadcast(day_index(raw))
+    tier = F.col("tier")
+    keep = (tier == FINAL) | ((tier == INTRADAY) & (F.coalesce(F.col("_finals"), F.lit(0)) == 0))
+    return raw.join(days, on="event_date", how="left").where(keep)
 
 
 def tier_merge(raw: DataFrame, prefer_final: bool = True) -> DataFrame:
@@ -30,41 +42,25 @@ def tier_merge(raw: DataFrame, prefer_final: bool = True) -> DataFrame:
     With ``prefer_final=False`` both tiers are kept whole, so a day present in
     both counts twice (how a plain wildcard read over both exports behaves).
 
-    One scan of the export is probed against the set of finalized days. That
-    set has one row per calendar day of the export's span (a few thousand rows
-    for decades of data), so it is broadcast and the event rows are never
-    shuffled. Reading the export once, rather than once per tier, halves the
-    scan when tiers are not stored in separate partitions.
+    One scan of the export is probed against a per-day index (one row per
+    calendar day of the export's span, a few thousand rows for decades of
+    data), so the index is broadcast and the event rows are never shuffled.
+    Reading the export once, rather than once per tier, halves the scan when
+    tiers are not stored in separate partitions.
     """
-    tier = F.col("tier")
     if not prefer_final:
-        return raw.where(tier.isin(FINAL, INTRADAY))
-    days = F.broadcast(final_days(raw).withColumn("_has_final", F.lit(True)))
-    keep = (tier == FINAL) | ((tier == INTRADAY) & F.col("_has_final").isNull())
-    return raw.join(days, on="event_date", how="left").where(keep).select(*raw.columns)
-
-
-def day_index(raw: DataFrame) -> DataFrame:
-    """One row per distinct ``event_date``: whether it has final rows, and the parsed day.
-
-    Bounded by the number of calendar days in the export's span.
-    """
-    finals = F.max((F.col("tier") == FINAL).cast("int")).alias("_finals")
-    return raw.groupBy("event_date").agg(finals).withColumn("_day", event_day())
+        return raw.where(F.col("tier").isin(FINAL, INTRADAY))
+    return _merged(raw).select(*raw.columns)
 
 
 def event_log(raw: DataFrame) -> DataFrame:
     """The tier-merged log with ``d``, the parsed day, added.
 
-    The per-day index is broadcast and probed once per row: it decides the
-    tier rule and supplies the parsed day, so each shard string is parsed once
-    per day rather than once per event.
+    The broadcast per-day index both decides the tier rule and supplies the
+    parsed day, so each shard string is parsed once per day rather than once
+    per event.
     """
-    days = F.broadcast(day_index(raw))
-    tier = F.col("tier")
-    keep = (tier == FINAL) | ((tier == INTRADAY) & (F.coalesce(F.col("_finals"), F.lit(0)) == 0))
-    joined = raw.join(days, on="event_date", how="left").where(keep)
-    return joined.select(*raw.columns, F.col("_day").alias("d"))
+    return _merged(raw).select(*raw.columns, F.col("_day").alias("d"))
 
 
 def tier_overlap(raw: DataFrame) -> DataFrame:
