@@ -3,10 +3,10 @@
 Exact quantiles are computed from the distribution of distinct durations:
 ``(group, event, duration) -> rows`` is aggregated first (map-side combined;
 the generation counts come from the same aggregate, so the log is scanned
-once), then a running count over each group's distinct durations finds the
-value at rank ``ceil(q * n)``. A group's work is bounded by its number of distinct duration
-values, not by its number of events, so a model with a third of all
-generations does not pull its raw rows into one task.
+once). A coarse running count over one-second buckets finds the bucket
+holding rank ``ceil(q * n)``, and only that bucket's distinct durations are
+ranked, so no window holds more than the number of buckets or a thousand
+values, even for a model with a third of all generations.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ GOOD_RATE, WARN_RATE = 90, 70
 ABNORMAL_PAGES_PER_SESSION = 6
 # Quantile accuracy of the approximate variant (relative rank error 1/accuracy).
 APPROX_ACCURACY = 10000
+# Width of the coarse duration buckets of the exact quantiles, in milliseconds.
+QUANTILE_BUCKET_MS = 1000
 
 
 def generation_rows(log: DataFrame, stream_id: str = WEB_APP_STREAM, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -54,7 +56,7 @@ def _counts_from(dist: DataFrame, keys: list[str]) -> DataFrame:
     return dist.groupBy(*keys).agg(n(START).alias("starts"), n(SUCCESS).alias("ok"), n(FAIL).alias("failed"))
 
 
-def _ceil_rank(n: Column, pct: int) -> Column:
+def _ceil_rank(n: Column, pct: int | Column) -> Column:
     """``ceil(pct / 100 * n)`` in integer arithmetic."""
     top = n * pct + 99
     return ((top - top % 100) / 100).cast("long")
@@ -63,15 +65,34 @@ def _ceil_rank(n: Column, pct: int) -> Column:
 def exact_quantiles(dist: DataFrame, keys: list[str], pcts: tuple[int, ...]) -> DataFrame:
     """Per group: the duration at rank ``ceil(p/100 * n)`` for each percent ``p``.
 
-    ``dist`` holds (keys, ..., ms, c) row counts; it is re-summed per
-    (keys, ms) over non-NULL durations first.
+    ``dist`` holds (keys, ..., ms, c) row counts. Two passes keep every window
+    small however many rows one group holds:
+
+    1. Coarse: row counts per one-second bucket of the group; a running count
+       over the buckets finds the bucket holding each target rank.
+    2. Fine: only the distinct durations of those buckets (at most
+       ``QUANTILE_BUCKET_MS`` values each) are ranked, from the count before
+       the bucket.
     """
-    dist = dist.where(F.col("ms").isNotNull()).groupBy(*keys, "ms").agg(F.sum("c").alias("c"))
-    w = Window.partitionBy(*keys).orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy(*keys)
-    ranked = dist.withColumn("cum", F.sum("c").over(w)).withColumn("n", F.sum("c").over(total))
-    return ranked.groupBy(*keys).agg(
-        *[F.min(F.when(F.col("cum") >= _ceil_rank(F.col("n"), p), F.col("ms"))).alias(f"q{p}") for p in pcts]
+    counts = dist.where(F.col("ms").isNotNull()).groupBy(*keys, "ms").agg(F.sum("c").alias("c"))
+    counts = counts.withColumn("_b", F.floor(F.col("ms") / F.lit(QUANTILE_BUCKET_MS)).cast("long"))
+    coarse = counts.groupBy(*keys, "_b").agg(F.sum("c").alias("_bc"))
+    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    coarse = coarse.withColumn("_cum", F.sum("_bc").over(running)).withColumn(
+        "_n", F.sum("_bc").over(Window.partitionBy(*keys))
+    )
+    wanted = coarse.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in pcts])))
+    rank = _ceil_rank(F.col("_n"), F.col("_p"))
+    before = F.col("_cum") - F.col("_bc")
+    targets = wanted.where((before < rank) & (rank <= F.col("_cum"))).select(
+        *[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_b").alias("_tb"), "_p", (rank - before).alias("_r")
+    )
+    on = [counts[k].eqNullSafe(targets[f"_t_{k}"]) for k in keys] + [counts["_b"] == targets["_tb"]]
+    fine = counts.join(targets, on=on, how="inner")
+    local = Window.partitionBy(*keys, "_p").orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    fine = fine.withColumn("_lc", F.sum("c").over(local))
+    return fine.groupBy(*keys).agg(
+        *[F.min(F.when((F.col("_p") == p) & (F.col("_lc") >= F.col("_r")), F.col("ms"))).alias(f"q{p}") for p in pcts]
     )
 
 

@@ -129,3 +129,25 @@ def test_daily_totals_laws(spark, rows):
         assert totals[r["d"]]["total_events"] == r["e"]
     for t in totals.values():
         assert t["new_users"] <= t["dau"]
+
+
+durations = st.lists(
+    st.tuples(st.sampled_from(["m1", "m2"]), st.one_of(st.integers(-1500, 5000), st.sampled_from([0, 999, 1000, 1001, 2000]))),
+    min_size=1,
+    max_size=40,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=durations)
+def test_exact_quantiles_equal_ranks(spark, rows):
+    from eventide.operators.health import exact_quantiles
+
+    dist = spark.createDataFrame([(m, "generate_fail", ms, 1) for m, ms in rows], "model_id string, event_name string, ms bigint, c bigint")
+    got = {r["model_id"]: (r["q50"], r["q95"]) for r in exact_quantiles(dist, ["model_id"], (50, 95)).collect()}
+    want = {}
+    for m in {m for m, _ in rows}:
+        vals = sorted(ms for mm, ms in rows if mm == m)
+        n = len(vals)
+        want[m] = (vals[(50 * n + 99) // 100 - 1], vals[(95 * n + 99) // 100 - 1])
+    assert got == want
