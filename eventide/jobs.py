@@ -41,7 +41,7 @@ DEFAULT_CALENDAR_DAYS = 14
 DEFAULT_TREND_NAMES = ("home_view", "service_request", "iap_successful", "not_an_event")
 DEFAULT_STYLE_RANGE = (date(2025, 11, 30), date(2025, 11, 1))
 DEFAULT_EXPLORER_SEARCH = {"group": "home", "search": " Style "}
-DEFAULT_FACET_SEARCH = {"text": "IN", "k": 5}
+DEFAULT_FACET_SEARCH = {"text": "In", "k": 200}
 
 
 def log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -313,3 +313,14 @@ def test_filter_options_returns_spec_and_facets(spark):
     assert summary["steps"] == opts.spec.count() == 60
     assert summary["facet_values"] == opts.facets.count()
     assert summary["features"] == 7
+
+
+def test_facet_search_ranks_and_caps_per_type(spark):
+    from eventide.operators import facets
+
+    rows = [("version", f"1.{i}", 10 - i) for i in range(5)] + [("country", "India", 3), ("country", "Indonesia", 3), ("country", "Japan", 9)]
+    df = spark.createDataFrame(rows, "typ string, val string, users bigint")
+    got = {(r["typ"], r["val"]): r["rank"] for r in facets.facet_search(df, "IN", 1).collect()}
+    assert got == {("country", "India"): 1}
+    got = {(r["typ"], r["val"]): r["rank"] for r in facets.facet_search(df, "", 2).collect()}
+    assert got == {("version", "1.0"): 1, ("version", "1.1"): 2, ("country", "Japan"): 1, ("country", "India"): 2}
