@@ -324,3 +324,19 @@ def test_facet_search_ranks_and_caps_per_type(spark):
     assert got == {("country", "India"): 1}
     got = {(r["typ"], r["val"]): r["rank"] for r in facets.facet_search(df, "", 2).collect()}
     assert got == {("version", "1.0"): 1, ("version", "1.1"): 2, ("country", "Japan"): 1, ("country", "India"): 2}
+
+
+def test_explorer_search_filters(spark):
+    ex = spark.createDataFrame(
+        [("home_view", "home", 5, 2, 1.0), ("Home_Banner", "home", 0, 0, None), ("iap_view", "paywall", 0, 0, 0.0)],
+        "event_name string, grp string, events bigint, users bigint, pct double",
+    )
+
+    def names(df):
+        return [r["event_name"] for r in df.collect()]
+
+    assert names(periods.explorer_search(ex)) == ["home_view"]
+    assert names(periods.explorer_search(ex, search="  HOME ")) == ["home_view", "Home_Banner"]
+    assert names(periods.explorer_search(ex, search="   ")) == ["home_view", "Home_Banner", "iap_view"]
+    assert names(periods.explorer_search(ex, group="paywall")) == ["iap_view"]
+    assert [r["rank"] for r in periods.explorer_search(ex, search=" ").collect()] == [1, 2, 3]
