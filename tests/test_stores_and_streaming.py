@@ -162,3 +162,19 @@ def test_stored_funnel_total_is_exact(spark, spec):
     # Device c only has intraday rows of a day that later got final rows.
     total = store.feature_funnel(spark).where(F.col("is_total")).select("user_active").distinct().collect()
     assert [r[0] for r in total] == [4]
+
+
+def test_loaded_store_prunes_day_partitions(spark):
+    root = fresh("prune")
+    src = os.path.join(root, "src")
+    days = ["20260101", "20260102", "20260103", "20260104"]
+    frame(spark, [event(d, "home_view", f"dev{i}") for i, d in enumerate(days)]).write.parquet(src)
+    target = f"{root}/events"
+    stores.event_log_load(spark, src, target).collect()
+    stored = spark.read.schema(S.APP_EVENTS).parquet(stores.event_store(target))
+    scan = events.date_range_scan(events.tier_merge(stored), dt.date(2026, 1, 2), dt.date(2026, 1, 3))
+    plan = scan._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "event_date" in plan.split("PartitionFilters")[1][:200]
+    assert sorted(r["event_date"] for r in scan.collect()) == ["20260102", "20260103"]
+    stored_log = events.event_log(stored)
+    assert activity.daily_totals(stored_log).count() == 4
