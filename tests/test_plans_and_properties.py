@@ -151,3 +151,25 @@ def test_exact_quantiles_equal_ranks(spark, rows):
         n = len(vals)
         want[m] = (vals[(50 * n + 99) // 100 - 1], vals[(95 * n + 99) // 100 - 1])
     assert got == want
+
+
+def test_report_bundle_round_trips_its_tables(spark):
+    from eventide.operators import activity as act
+    from eventide.operators import taxonomy
+
+    folder = data_dir("sf0.01")
+    row = jobs.report_bundle(spark, folder, dt.datetime(2026, 1, 1)).collect()[0]
+    doc = json.loads(row["document"])
+    lg = jobs.log(spark, folder)
+
+    def as_json_rows(df):
+        return sorted(json.dumps(json.loads(r[0]), sort_keys=True) for r in df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})).collect())
+
+    def doc_rows(name):
+        return sorted(json.dumps(r, sort_keys=True) for r in doc[name])
+
+    assert doc_rows("daily_totals") == as_json_rows(act.daily_totals(lg))
+    assert doc_rows("event_groups") == as_json_rows(taxonomy.event_groups(lg, jobs.rules(spark, folder)))
+    assert doc_rows("coverage_status") == as_json_rows(jobs.coverage_status(spark, folder))
+    bounds = act.date_bounds(lg).collect()[0]
+    assert doc["date_range"] == {"lo": bounds["lo"].isoformat(), "hi": bounds["hi"].isoformat()}
