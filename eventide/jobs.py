@@ -15,13 +15,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide import session, specs
+from eventide.operators import activity, cohorts, facets, funnels, health, periods, styles, taxonomy
 from eventide.plans import bundle, live, refresh
-from eventide.sources import stores
+from eventide.sources import events, stores, tables
 from eventide.streaming import ConsoleStore, run_incremental_refresh
-from eventide.operators import activity, cohorts, facets, funnels, health, periods, styles, taxonomy
-from eventide.sources import events, tables
 
-# Defaults for parameterised reports run without arguments.
+# Defaults for parameterised reports run without arguments: sample settings of
+# the date, version, country, source and search pickers. The style range is
+# given end first, as the picker allows; it is put in order before use.
 DEFAULT_SCAN_RANGE = (date(2025, 11, 1), date(2025, 11, 30))
 DEFAULT_SLICE = {
     "stream_id": "4821907733",
