@@ -52,7 +52,7 @@ def device_day_activity(
     )
 
 
-def _totals_from_activity(
+def totals_from_activity(
     activity: DataFrame, keys: tuple[str, ...] = (), event_counts: dict[str, str] | None = None
 ) -> DataFrame:
     dev = _has_device()
@@ -68,7 +68,7 @@ def _totals_from_activity(
 
 def daily_activity(log: DataFrame, event_counts: dict[str, str] | None = None) -> DataFrame:
     """Daily totals plus per-day row counts of chosen event names, in one pass."""
-    return _totals_from_activity(device_day_activity(log, (), event_counts), (), event_counts)
+    return totals_from_activity(device_day_activity(log, (), event_counts), (), event_counts)
 
 
 def daily_totals(log: DataFrame) -> DataFrame:
@@ -77,19 +77,19 @@ def daily_totals(log: DataFrame) -> DataFrame:
     A session is a distinct (device, ga_session_id) pair; rows missing either
     are ignored, and a session crossing midnight counts on both days.
     """
-    return _totals_from_activity(device_day_activity(log))
+    return totals_from_activity(device_day_activity(log))
 
 
 def stream_daily_all(log: DataFrame) -> DataFrame:
     """Daily events, devices and sessions for every product surface."""
-    t = _totals_from_activity(device_day_activity(log, ("stream_id",)), ("stream_id",))
+    t = totals_from_activity(device_day_activity(log, ("stream_id",)), ("stream_id",))
     return t.select("stream_id", "d", F.col("total_events").alias("events"), F.col("dau").alias("users"), "sessions")
 
 
 def stream_daily(log: DataFrame, stream_id: str = WEB_APP_STREAM) -> DataFrame:
     """Daily events, devices and sessions for one surface (default: web app)."""
     one = log.where(F.col("stream_id") == F.lit(stream_id))
-    t = _totals_from_activity(device_day_activity(one))
+    t = totals_from_activity(device_day_activity(one))
     return t.select("d", F.col("total_events").alias("events"), F.col("dau").alias("users"), "sessions")
 
 

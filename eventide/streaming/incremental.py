@@ -3,13 +3,18 @@
 Export files land in a folder in arrival (``loaded_at``) order. A file stream
 reads them and ``foreachBatch`` applies each micro-batch:
 
-1. The batch's rows are stored under ``received/batch_id=<id>/event_date=<day>``
+1. The batch is reduced to device-level partial aggregates per shard day and
+   tier (rows per event and device, distinct device sessions, step masks per
+   device), stored under ``partials/<table>/batch_id=<id>/event_date=<day>``
    with overwrite of that batch's own folder, so replaying a batch after a
-   failure rewrites the same files instead of adding copies.
-2. The days the batch touches are recomputed from every received row of
-   those days (partition pruning on ``event_date``), applying the tier rule:
-   once a day has a final row, its intraday rows stop counting. A late row
-   therefore revises only its own day, and nothing is dropped for lateness.
+   failure rewrites the same files instead of adding copies. Raw rows are
+   not kept: the partials are what a day's recomputation needs, and they
+   merge exactly (counts add, sets union, masks OR).
+2. The days the batch touches are recomputed from the partials of all
+   batches for those days (partition pruning on ``event_date``), applying
+   the tier rule: once a day has a final row, its intraday rows stop
+   counting. A late row therefore revises only its own day, and nothing is
+   dropped for lateness.
 3. Per-event daily counts, daily totals and the device-day step masks are
    written with dynamic partition overwrite on ``d``: only touched days are
    replaced.
@@ -30,12 +35,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide import schema as S
+from eventide.functions.params import param_int
+from eventide.schema import APP_EVENTS
 from eventide.operators import activity, funnels
-from eventide.sources.events import event_log
+from eventide.sources.events import FINAL, INTRADAY, day_index
 from eventide.sources.stores import path_exists
 from eventide.specs import FunnelSpec
 
+DEVICE = "user_pseudo_id"
+
 
 @dataclass(frozen=True)
 class ConsoleStore:
@@ -46,9 +54,8 @@ class ConsoleStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    @property
-    def received(self) -> str:
-        return self.path("received")
+    def partials(self, name: str) -> str:
+        return self.path(f"partials/{name}")
 
     def event_daily(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "event_daily", "d date, event_name string, events bigint, users bigint")
@@ -77,20 +84,82 @@ def _replace_days(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("d").parquet(path)
 
 
+def batch_partials(batch: DataFrame, spec: FunnelSpec) -> dict[str, DataFrame]:
+    """Device-level partial aggregates of one batch, keyed by shard day and tier.
+
+    ``events``: rows per (event, device); ``sessions``: distinct (device,
+    session) pairs; ``masks``: step bits per device. Each merges exactly with
+    the same table of other batches (counts add, sets union, masks OR), so a
+    day can be recomputed from them without keeping raw rows.
+    """
+    keys = ("event_date", "tier")
+    events_p = batch.groupBy(*keys, "event_name", DEVICE).agg(F.count(F.lit(1)).alias("n"))
+    sessions_p = (
+        batch.select(*keys, DEVICE, param_int("ga_session_id").alias("sid"))
+        .where(F.col(DEVICE).isNotNull() & F.col("sid").isNotNull())
+        .distinct()
+    )
+    masks_p = funnels.device_masks(funnels.step_masks(batch, spec, keys), spec, keys)
+    return {"events": events_p, "sessions": sessions_p, "masks": masks_p}
+
+
+def partial_schemas(spec: FunnelSpec) -> dict[str, str]:
+    """Declared schemas of the partial tables (partition columns typed as text)."""
+    masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
+    return {
+        "events": "event_date string, tier string, event_name string, user_pseudo_id string, n bigint",
+        "sessions": "event_date string, tier string, user_pseudo_id string, sid bigint",
+        "masks": f"event_date string, tier string, user_pseudo_id string, {masks}",
+    }
+
+
+def _tier_rule(df: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of final tier, or of intraday tier on days without final rows; adds ``d``."""
+    tier = F.col("tier")
+    keep = (tier == FINAL) | ((tier == INTRADAY) & (F.coalesce(F.col("_finals"), F.lit(0)) == 0))
+    joined = df.join(F.broadcast(days), on="event_date", how="left").where(keep)
+    return joined.withColumn("d", F.col("_day")).drop("_finals", "_day")
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: ConsoleStore, spec: FunnelSpec) -> None:
     """Apply one micro-batch; safe to run again for the same ``batch_id``."""
-    landed = f"{store.received}/batch_id={batch_id}"
-    batch.write.mode("overwrite").partitionBy("event_date").parquet(landed)
+    parts = batch_partials(batch, spec)
+    for name, df in parts.items():
+        df.write.mode("overwrite").partitionBy("event_date").parquet(f"{store.partials(name)}/batch_id={batch_id}")
+    schemas = partial_schemas(spec)
+    landed = spark.read.schema(schemas["events"]).parquet(f"{store.partials('events')}/batch_id={batch_id}")
     # Days touched by this batch: at most one value per calendar day.
-    touched = [r[0] for r in spark.read.schema(S.APP_EVENTS).parquet(landed).select("event_date").distinct().collect()]
+    touched = [r[0] for r in landed.select("event_date").distinct().collect()]
     touched = [t for t in touched if t is not None]
     if not touched:
         return
-    received = spark.read.schema(S.APP_EVENTS).parquet(store.received).where(F.col("event_date").isin(*touched))
-    day_log = event_log(received.select(*[f.name for f in S.APP_EVENTS.fields]))
-    _replace_days(activity.event_daily(day_log), store.path("event_daily"))
-    _replace_days(activity.daily_totals(day_log), store.path("daily_totals"))
-    _replace_days(funnels.device_day_masks(day_log, spec), store.path("device_days"))
+
+    def merged(name: str) -> DataFrame:
+        df = spark.read.schema(schemas[name]).parquet(store.partials(name))
+        return df.where(F.col("event_date").isin(*touched))
+
+    ev = merged("events")
+    days = day_index(ev)
+    ev = _tier_rule(ev, days)
+    sessions = _tier_rule(merged("sessions"), days)
+    masks = _tier_rule(merged("masks"), days)
+
+    per_device = ev.groupBy("d", "event_name", DEVICE).agg(F.sum("n").alias("n"))
+    event_daily = per_device.groupBy("d", "event_name").agg(
+        F.sum("n").cast("long").alias("events"), F.count(DEVICE).alias("users")
+    )
+    activity_rows = ev.groupBy("d", DEVICE).agg(
+        F.sum("n").alias("n"), F.max((F.col("event_name") == "first_open").cast("int")).alias("is_new")
+    )
+    session_counts = sessions.groupBy("d", DEVICE).agg(F.count_distinct("sid").alias("sessions"))
+    activity_rows = activity_rows.join(session_counts, on=["d", DEVICE], how="left").withColumn(
+        "sessions", F.coalesce(F.col("sessions"), F.lit(0))
+    )
+    device_days = masks.groupBy("d", DEVICE).agg(*[F.bit_or(c).alias(c) for c in spec.mask_columns])
+
+    _replace_days(event_daily, store.path("event_daily"))
+    _replace_days(activity.totals_from_activity(activity_rows), store.path("daily_totals"))
+    _replace_days(device_days, store.path("device_days"))
     dd_touched = store.device_days(spark, spec).where(F.col("d").isin(*[F.to_date(F.lit(t), "yyyyMMdd") for t in touched]))
     funnel_days = funnels.funnel_from_device_days(dd_touched, spec).where(~F.col("is_total"))
     _replace_days(funnel_days, store.path("funnel_days"))
@@ -113,7 +182,7 @@ def run_incremental_refresh(
     files, because the checkpoint records what was committed.
     """
     stream = (
-        spark.readStream.schema(S.APP_EVENTS)
+        spark.readStream.schema(APP_EVENTS)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
     )
