@@ -178,3 +178,13 @@ def test_loaded_store_prunes_day_partitions(spark):
     assert sorted(r["event_date"] for r in scan.collect()) == ["20260102", "20260103"]
     stored_log = events.event_log(stored)
     assert activity.daily_totals(stored_log).count() == 4
+
+
+def test_reports_from_loaded_store_equal_reports_from_export(spark, spec):
+    folder = data_dir("sf0.001")
+    target = f"{fresh('roundtrip')}/events"
+    stores.event_log_load(spark, f"{folder}/app_events.parquet", target).collect()
+    stored = events.event_log(spark.read.schema(S.APP_EVENTS).parquet(stores.event_store(target)))
+    export = events.event_log(tables.app_events(spark, folder))
+    assert spark_rows(funnels.feature_funnel(stored, spec)) == spark_rows(funnels.feature_funnel(export, spec))
+    assert spark_rows(activity.daily_totals(stored)) == spark_rows(activity.daily_totals(export))
