@@ -31,8 +31,15 @@ def report_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="eventide", description=__doc__.split("\n\n")[0])
-    parser.add_argument("report", choices=report_names())
+    names = report_names()
+    listing = "\n".join(f"  {n:<26} {(getattr(jobs, n).__doc__ or '').strip().splitlines()[0]}" for n in names)
+    parser = argparse.ArgumentParser(
+        prog="eventide",
+        description=__doc__.split("\n\n")[0],
+        epilog="reports:\n" + listing,
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("report", choices=names, metavar="REPORT")
     parser.add_argument("data_dir")
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
