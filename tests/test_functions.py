@@ -62,3 +62,18 @@ def test_request_parsing():
             parse_day(bad, "from")
     assert parse_list("a,\t, b ,") == ("a", " b ")
     assert parse_list(None) == ()
+
+
+def test_command_line_writes_a_report(spark):
+    import tempfile
+
+    from eventide import jobs
+    from eventide.__main__ import main, report_names
+    from tests.conftest import data_dir
+
+    assert "feature_funnel" in report_names() and "log" not in report_names()
+    out = tempfile.mkdtemp(prefix="eventide-cli-") + "/daily"
+    folder = data_dir("sf0.001")
+    main(["daily_totals", folder, out])
+    written = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert written == sorted(tuple(r) for r in jobs.daily_totals(spark, folder).collect())
