@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide import session, specs
-from eventide.operators import activity, cohorts, facets, funnels, health, periods, styles, taxonomy
+from eventide.operators import activity, cohorts, facets, funnels, health, ordering, periods, styles, taxonomy
 from eventide.plans import bundle, live, refresh
 from eventide.sources import events, stores, tables
 from eventide.streaming import ConsoleStore, run_incremental_refresh
@@ -269,6 +269,17 @@ def explorer_search(spark: SparkSession, data_dir: str, period: int = periods.DE
     return periods.explorer_search(event_explorer(spark, data_dir, period), p["group"], p["search"])
 
 
+def explorer_sort(
+    spark: SparkSession,
+    data_dir: str,
+    period: int = periods.DEFAULT_PERIOD,
+    group: str | None = None,
+    search: str | None = None,
+) -> DataFrame:
+    """The event explorer with each event's place by name, events, devices and change."""
+    return ordering.explorer_places(periods.explorer_search(event_explorer(spark, data_dir, period), group, search))
+
+
 def event_series_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event on every observed day, zero-filled."""
     return periods.event_series_dense(log(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Result ordering and opt-in row caps for report tables.
+"""Result ordering for report tables.
 
 Sorting is a global range-partitioned shuffle, so these are applied only to
 report outputs (one row per day, step, event name or facet value), typically
@@ -7,7 +7,7 @@ right before export.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EXPLORER_KEYS = {"name": "event_name", "events": "events", "users": "users", "delta": "pct"}
@@ -34,6 +34,21 @@ def explorer_sort(explorer: DataFrame, key: str = "events", ascending: bool = Fa
     return explorer.orderBy(first, F.col("event_name").asc())
 
 
-def limit_rows(df: DataFrame, n: int | None) -> DataFrame:
-    """Cap an already ordered result at ``n`` rows; ``None`` keeps every row."""
-    return df if n is None else df.limit(n)
+
+def explorer_places(explorer: DataFrame) -> DataFrame:
+    """Each event's place in the explorer's four orders, from 1; ties go by name.
+
+    A change that is NULL is lower than any number. The windows run over one
+    row per event name.
+    """
+    orders = {
+        "by_name": [],
+        "by_events": [F.col("events").desc()],
+        "by_users": [F.col("users").desc()],
+        "by_change": [F.col("pct").desc_nulls_last()],
+    }
+    places = [
+        F.row_number().over(Window.orderBy(*keys, F.col("event_name").asc())).cast("int").alias(name)
+        for name, keys in orders.items()
+    ]
+    return explorer.select("event_name", "grp", "events", "users", "pct", *places)

@@ -18,9 +18,14 @@ def event_groups(log: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def event_group_daily(log: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
-    """Per day and group: rows and exact distinct devices with any event of the group."""
-    rows = log.select("d", classify_event(rules, F.col("event_name")).alias("grp"), DEVICE)
-    per_device = rows.groupBy("d", "grp", DEVICE).agg(F.count(F.lit(1)).alias("n"))
+    """Per day and group: rows and exact distinct devices with any event of the group.
+
+    Rows are counted per device and event name first; each distinct name is
+    classified once.
+    """
+    per_name = log.groupBy("d", "event_name", DEVICE).agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_name.join(event_groups(log, rules), "event_name")
+    per_device = grouped.groupBy("d", "grp", DEVICE).agg(F.sum("n").alias("n"))
     return per_device.groupBy("d", "grp").agg(
         F.sum("n").cast("long").alias("events"),
         F.count(DEVICE).alias("users"),

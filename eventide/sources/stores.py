@@ -4,8 +4,7 @@ Stores are folders of Parquet written by Spark. Loads are idempotent:
 
 - The event store is partitioned by ``event_date`` and ``tier`` and written
   with dynamic partition overwrite, so a rerun replaces the partitions it
-  touches and leaves the others alone. Valid and rejected rows are written
-  by the same job, so the export is read once.
+  touches and leaves the others alone.
 - The payment store is append-only by load batch; a merge appends only
   transactions the store does not hold yet, so replaying a load appends
   nothing.
@@ -19,6 +18,7 @@ Invalid rows go to a quarantine folder with the reason they were rejected.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,27 +71,30 @@ def event_quarantine(target: str) -> str:
 def event_log_load(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Load export shards: valid rows to the day/tier store, invalid rows to quarantine.
 
-    Rows are read under the declared schema and validated; both outcomes are
-    written by one job, partitioned by (status, event_date, tier), so the
-    export is read once. Valid rows are stored unchanged (repeated rows kept:
-    downstream counts count rows) under ``event_store(target)``; rejected
-    rows carry a ``reason`` under ``event_quarantine(target)``. Dynamic
-    partition overwrite replaces exactly the partitions a rerun touches.
-    Returns one row per stored (event_date, tier) partition with its row
-    count, read back from the store.
+    Valid rows are stored unchanged (repeated rows kept: downstream counts
+    count rows) under ``event_store(target)``. Dynamic partition overwrite
+    replaces exactly the partitions a rerun touches; a stored partition whose
+    rows have all become invalid is emptied. Rejected rows carry a ``reason``
+    and lie under ``event_quarantine(target)`` in one folder per source, which
+    a reload of that source replaces. Returns one row per stored (event_date,
+    tier) partition with its row count, read back from the store.
     """
+    store = event_store(target)
     raw = spark.read.schema(S.APP_EVENTS).parquet(source)
-    reason = _first_failure(event_row_checks())
-    checked = raw.withColumn("reason", reason).withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit(VALID)).otherwise(F.lit(QUARANTINE))
-    )
-    (
-        checked.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("status", "event_date", "tier")
-        .parquet(target)
-    )
-    stored = spark.read.schema(S.APP_EVENTS).parquet(event_store(target))
+    checked = raw.withColumn("reason", _first_failure(event_row_checks()))
+    valid, rejected = checked.where(F.col("reason").isNull()), checked.where(F.col("reason").isNotNull())
+    valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date", "tier").parquet(store)
+    name = hashlib.sha256(source.encode()).hexdigest()[:16]
+    rejected.write.mode("overwrite").parquet(f"{event_quarantine(target)}/source={name}")
+
+    partition = ["event_date", "tier"]  # at most two per calendar day
+    known = F.col("event_date").rlike("^[0-9]{8}$") & F.col("tier").isin(FINAL, INTRADAY)
+    without = rejected.where(known).select(partition).distinct().join(valid.select(partition).distinct(), partition, "left_anti")
+    for day, tier in without.collect():
+        path = f"{store}/event_date={day}/tier={tier}"
+        if path_exists(spark, path):
+            checked.drop(*partition).limit(0).write.mode("overwrite").parquet(path)
+    stored = spark.read.schema(S.APP_EVENTS).parquet(store) if path_exists(spark, store) else raw.limit(0)
     return stored.groupBy("event_date", "tier").agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -1,9 +1,10 @@
 """Declarative specs and their compilation into Column expressions.
 
-Funnel steps and taxonomy rules are small configuration tables. They are
-read once on the driver, with a hard bound on their size. Funnel steps become
-a small broadcast lookup keyed by event name (one hash probe per event, never
-a join that multiplies rows); taxonomy rules become an ordered ``CASE``.
+Funnel steps and taxonomy rules are configuration tables, read whole on the
+driver because their rows define the plan's columns. Funnel steps become a
+lookup keyed by event name (one hash probe per event, never a join that
+multiplies rows); taxonomy rules become one lookup for exact names and one per
+length of prefix, however many rules there are.
 (The tracking plan stays a DataFrame: it is only joined to aggregates.)
 """
 
@@ -13,19 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Configuration tables larger than this are rejected rather than compiled.
-MAX_SPEC_ROWS = 4096
 # Bits used per mask column; bit 63 (the sign bit) is left unused.
 BITS_PER_MASK = 63
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"{what} has more than {MAX_SPEC_ROWS} rows; it is a spec, not data")
-    return rows
-
-
 @dataclass(frozen=True)
 class FunnelStep:
     """One funnel step: an event, optionally limited to some ``feature_name`` values."""
@@ -62,7 +54,7 @@ class FunnelSpec:
 
 def funnel_spec(steps: DataFrame) -> FunnelSpec:
     """Read a ``funnel_steps`` table into a spec, ordered by feature and step order."""
-    rows = _bounded_rows(steps.select("feature", "step_order", "step_key", "event_name", "feature_names"), "funnel_steps")
+    rows = steps.select("feature", "step_order", "step_key", "event_name", "feature_names").collect()
     unique = {
         FunnelStep(
             r["feature"],
@@ -130,23 +122,27 @@ class Rule:
 
 
 def taxonomy_rules(rules: DataFrame) -> tuple[Rule, ...]:
-    rows = _bounded_rows(rules.select("rule_order", "grp", "match_kind", "pattern"), "event_rules")
+    rows = rules.select("rule_order", "grp", "match_kind", "pattern").collect()
     return tuple(sorted({Rule(int(r[0]), r[1], r[2], r[3]) for r in rows}, key=lambda r: r.rule_order))
 
 
 def classify_event(rules: tuple[Rule, ...], name: Column, default: str = "other") -> Column:
     """Group of the first rule (by ``rule_order``) the name matches, else ``default``.
 
-    ``exact`` compares whole names; ``prefix`` uses ``startswith``, so ``_`` and
-    ``%`` in a pattern are ordinary characters, and case matters.
+    ``exact`` compares whole names; ``prefix`` compares a name's beginning, so
+    ``_`` and ``%`` in a pattern are ordinary characters, and case matters. Use
+    it on distinct names, not on event rows.
     """
-    expr = None
-    for r in rules:
-        if r.match_kind == "exact":
-            cond = name == F.lit(r.pattern)
-        elif r.match_kind == "prefix":
-            cond = name.startswith(F.lit(r.pattern))
-        else:
+    tables: dict[int | None, dict[str, int]] = {}  # by prefix length, None for exact rules: pattern -> place of its first rule
+    for place, r in enumerate(rules):
+        if r.match_kind not in ("exact", "prefix"):
             raise ValueError(f"unknown match_kind {r.match_kind!r}")
-        expr = F.when(cond, F.lit(r.grp)) if expr is None else expr.when(cond, F.lit(r.grp))
-    return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+        length = len(r.pattern) if r.match_kind == "prefix" else None
+        tables.setdefault(length, {}).setdefault(r.pattern, place)
+    if not tables:
+        return F.lit(default)
+    found = [F.lit(None).cast("int")] * 2
+    for length, places in tables.items():
+        key = name if length is None else F.when(F.length(name) >= length, F.left(name, F.lit(length)))
+        found.append(F.element_at(F.map_from_arrays(F.lit(list(places)), F.lit(list(places.values()))), key))
+    return F.coalesce(F.get(F.lit([r.grp for r in rules]), F.least(*found)), F.lit(default))

@@ -32,7 +32,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.params import param_int
@@ -129,14 +129,19 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Con
     schemas = partial_schemas(spec)
     landed = spark.read.schema(schemas["events"]).parquet(f"{store.partials('events')}/batch_id={batch_id}")
     # Days touched by this batch: at most one value per calendar day.
-    touched = [r[0] for r in landed.select("event_date").distinct().collect()]
-    touched = [t for t in touched if t is not None]
-    if not touched:
+    day = F.try_to_date("event_date", "yyyyMMdd")
+    days_touched = [r[0] for r in landed.select(day).distinct().collect()]
+    if not days_touched:
         return
 
+    def touched(d: Column) -> Column:
+        """Whether a day is among them; shards without a readable day are one day, NULL."""
+        known = F.coalesce(d.isin([t for t in days_touched if t is not None]), F.lit(False))
+        return known | d.isNull() if None in days_touched else known
+
     def merged(name: str) -> DataFrame:
         df = spark.read.schema(schemas[name]).parquet(store.partials(name))
-        return df.where(F.col("event_date").isin(*touched))
+        return df.where(touched(day))
 
     ev = merged("events")
     days = day_index(ev)
@@ -152,15 +157,17 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Con
         F.sum("n").alias("n"), F.max((F.col("event_name") == "first_open").cast("int")).alias("is_new")
     )
     session_counts = sessions.groupBy("d", DEVICE).agg(F.count_distinct("sid").alias("sessions"))
-    activity_rows = activity_rows.join(session_counts, on=["d", DEVICE], how="left").withColumn(
-        "sessions", F.coalesce(F.col("sessions"), F.lit(0))
-    )
+    # A NULL day has sessions too; a stand-in lets it join.
+    joinable = F.coalesce("d", F.lit("0001-01-01").cast("date"))
+    session_counts = session_counts.withColumn("_d", joinable).drop("d")
+    activity_rows = activity_rows.withColumn("_d", joinable).join(session_counts, on=["_d", DEVICE], how="left").drop("_d")
+    activity_rows = activity_rows.withColumn("sessions", F.coalesce(F.col("sessions"), F.lit(0)))
     device_days = masks.groupBy("d", DEVICE).agg(*[F.bit_or(c).alias(c) for c in spec.mask_columns])
 
     _replace_days(event_daily, store.path("event_daily"))
     _replace_days(activity.totals_from_activity(activity_rows), store.path("daily_totals"))
     _replace_days(device_days, store.path("device_days"))
-    dd_touched = store.device_days(spark, spec).where(F.col("d").isin(*[F.to_date(F.lit(t), "yyyyMMdd") for t in touched]))
+    dd_touched = store.device_days(spark, spec).where(touched(F.col("d")))
     funnel_days = funnels.funnel_from_device_days(dd_touched, spec).where(~F.col("is_total"))
     _replace_days(funnel_days, store.path("funnel_days"))
     total = funnels.funnel_from_device_days(store.device_days(spark, spec), spec).where(F.col("is_total"))
@@ -173,17 +180,17 @@ def run_incremental_refresh(
     store: ConsoleStore,
     checkpoint: str,
     spec: FunnelSpec,
-    files_per_batch: int = 1,
+    bytes_per_batch: int = 1 << 30,
 ) -> None:
     """Process every file that has landed, in arrival order, then stop.
 
     Uses ``trigger(availableNow=True)`` so a scheduled run drains the backlog
-    in bounded micro-batches and exits; rerunning later picks up only new
+    in micro-batches of about ``bytes_per_batch`` and exits; rerunning later picks up only new
     files, because the checkpoint records what was committed.
     """
     stream = (
         spark.readStream.schema(APP_EVENTS)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .parquet(landing)
     )
     query = (

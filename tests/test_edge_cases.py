@@ -289,8 +289,31 @@ def test_ordering_helpers(spark):
     assert [r["event_name"] for r in ordering.explorer_sort(ex).collect()] == ["a", "b", "c"]
     assert [r["event_name"] for r in ordering.explorer_sort(ex, "delta").collect()] == ["a", "c", "b"]
     assert [r["event_name"] for r in ordering.explorer_sort(ex, "delta", ascending=True).collect()] == ["b", "c", "a"]
-    assert ordering.limit_rows(ordering.order_by_metric(ex, "events", "event_name"), 2).count() == 2
-    assert ordering.limit_rows(ex, None).count() == 3
+    assert ordering.order_by_metric(ex, "events", "event_name").count() == 3
+
+
+def test_explorer_places(spark):
+    rows = [("b", "g", 5, 1, None), ("a", "g", 5, 2, -3.0), ("C", "g", 9, 1, 4.0)]
+    ex = spark.createDataFrame(rows, "event_name string, grp string, events bigint, users bigint, pct double")
+    places = {r[0]: tuple(r[5:]) for r in ordering_places(ex)}
+    assert places == {"C": (1, 1, 2, 1), "a": (2, 2, 1, 2), "b": (3, 3, 3, 3)}
+
+
+def ordering_places(ex):
+    from eventide.operators import ordering
+
+    return ordering.explorer_places(ex).collect()
+
+
+def test_any_number_of_rules_and_steps(spark):
+    rules = [(i, f"g{i}", "prefix" if i % 2 else "exact", f"event_{i}_") for i in range(4097)] + [(5000, "late", "prefix", "event")]
+    parsed = specs.taxonomy_rules(spark.createDataFrame(rules, "rule_order int, grp string, match_kind string, pattern string"))
+    names = {"event_3_x": "g3", "event_4_": "g4", "event_4_x": "late", "eventX4095_": "late", "Event_3_": "other", "event_4095_9": "g4095"}
+    df = spark.createDataFrame([(n,) for n in names], "event_name string")
+    assert {r[0]: r[1] for r in df.select("event_name", specs.classify_event(parsed, F.col("event_name"))).collect()} == names
+    steps = [("f", i, f"s{i}", f"e{i}", None) for i in range(5000)]
+    schema = "feature string, step_order int, step_key string, event_name string, feature_names array<string>"
+    assert len(specs.funnel_spec(spark.createDataFrame(steps, schema)).steps) == 5000
 
 
 def test_step_match_predicate(spark):

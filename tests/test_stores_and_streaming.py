@@ -58,6 +58,23 @@ def test_event_log_load_quarantines_and_reruns(spark):
     assert stored.where(F.col("reason").isNotNull()).count() == 0 and stored.count() == 3
 
 
+def test_event_log_reload_follows_the_corrected_file(spark):
+    root = fresh("reload")
+    src, target = os.path.join(root, "src"), f"{root}/events"
+
+    def load(*rows):
+        frame(spark, list(rows)).write.mode("overwrite").parquet(src)
+        counts = {tuple(r)[:2]: r[2] for r in stores.event_log_load(spark, src, target).collect()}
+        assert sum(counts.values()) + spark.read.parquet(stores.event_quarantine(target)).count() == len(rows)
+        return counts
+
+    good, bad = event("20260101", "home_view", "a"), event("20260101", "", "a")
+    assert load(bad, event("2026", "home_view", "a")) == {}
+    assert load(good, bad) == {("20260101", "final"): 1}
+    assert load(good, good) == {("20260101", "final"): 2}
+    assert load(bad, bad) == {}
+
+
 def test_payments_upsert_is_idempotent(spark):
     root = fresh("pay")
     incoming = spark.createDataFrame(
@@ -114,9 +131,11 @@ def _arrivals():
     second = [
         event("20260102", "home_view", "a", params(ga_session_id=3), loaded_at=t + dt.timedelta(days=1)),
         event("20260103", "service_request", "d", params(feature_name="Enhance"), loaded_at=t + dt.timedelta(days=1)),
+        event("2026-1-3", "home_view", "f", params(ga_session_id=8), loaded_at=t + dt.timedelta(days=1)),  # no readable day
     ]
     late = [
         event("20260101", "home_style_click", "e", params(feature_name="IMAGE"), loaded_at=t + dt.timedelta(days=3)),
+        event("unknown", "home_view", "f", params(ga_session_id=9), loaded_at=t + dt.timedelta(days=3)),
     ]
     return [first, second, late]
 
@@ -161,7 +180,7 @@ def test_stored_funnel_total_is_exact(spark, spec):
         apply_batch(spark, frame(spark, rows), i, store, spec)
     # Device c only has intraday rows of a day that later got final rows.
     total = store.feature_funnel(spark).where(F.col("is_total")).select("user_active").distinct().collect()
-    assert [r[0] for r in total] == [4]
+    assert [r[0] for r in total] == [5]
 
 
 def test_loaded_store_prunes_day_partitions(spark):
