@@ -16,7 +16,7 @@ nodes that this leaves in different components are compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from eventide.llm.graph import Filter, components
 from eventide.llm.lines import hashes, windows, words
 
 #: N-grams in more sets than this come last in the order.
-FREQUENT = 50
+FREQUENT = 10
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -43,25 +43,40 @@ def node_of(members: np.ndarray) -> int:
     return int((mixed * np.uint64(0xBF58476D1CE4E5B9)).sum(dtype=np.uint64).view(np.int64))
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """Each document's set: doc_id, node (equal for equal sets; null for the empty set), n, members (bytes)."""
+def map_sets(docs: DataFrame, size: int, chosen: Filter | None, make: Callable, columns: str) -> DataFrame:
+    """Rows that ``make`` returns for doc_ids and their sets, a thousand at a time.
 
-    def run(batches):
+    ``chosen`` leaves documents out by the hash of their id. Sets are several
+    times as large as texts, so they are made anew where they are needed and
+    never stored for all documents.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if chosen is not None:
+                batch = batch.filter(pa.array(chosen.has(batch.column("mark").to_numpy())))
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sets = [shingle_set(t, size) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
-                        pa.array(list(map(len, sets)), pa.int64()),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
-                    ],
-                    names=["doc_id", "node", "n", "members"],
-                )
+                yield make(part.column("doc_id"), [shingle_set(t.as_py(), size) for t in part.column("text")])
+
+    return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(run, columns)
+
+
+def shingle_sets(docs: DataFrame, size: int, chosen: Filter | None = None, share: int = 100) -> DataFrame:
+    """Each document's set: doc_id, node (equal for equal sets; null for the empty set), n, members (bytes).
+
+    ``share`` is how many hundredths of the members, and one more, are given; smallest hashes first.
+    """
+
+    def make(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+        columns = [
+            pa.array([node_of(s) if len(s) else None for s in sets], pa.int64()),
+            pa.array(list(map(len, sets)), pa.int64()),
+            pa.array([s[: 1 + len(s) * share // 100].tobytes() for s in sets], pa.binary()),
+        ]
+        return pa.RecordBatch.from_arrays([ids, *columns], names=["doc_id", "node", "n", "members"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, node bigint, n bigint, members binary")
+    return map_sets(docs, size, chosen, make, "doc_id bigint, node bigint, n bigint, members binary")
 
 
 def slack(n: int, percent: int) -> int:
@@ -69,13 +84,12 @@ def slack(n: int, percent: int) -> int:
     return n * (100 - percent) // 100
 
 
-def list_keys(members: np.ndarray, percent: int, boundary: int, frequent: Filter | None) -> np.ndarray:
+def list_keys(members: np.ndarray, percent: int, boundary: int, frequent: Filter) -> np.ndarray:
     """The lists that a set stands in, as hashes."""
     n = len(members)
     spare = slack(n, percent)
-    if frequent is not None:
-        late = frequent.has(members)
-        members = np.concatenate([members[~late][: spare + 2], members[late][: spare + 2]])
+    late = frequent.has(members)
+    members = np.concatenate([members[~late][: spare + 2], members[late][: spare + 2]])
     keys = []
     if n < boundary and spare:
         first, second = np.triu_indices(min(n, spare + 2), 1)
@@ -86,22 +100,31 @@ def list_keys(members: np.ndarray, percent: int, boundary: int, frequent: Filter
     return np.concatenate(keys) if keys else members[:0]
 
 
-def list_rows(sets: DataFrame, percent: int, boundary: int, frequent: Filter | None, wanted: Filter | None = None) -> DataFrame:
+def list_rows(
+    docs: DataFrame, size: int, chosen: Filter, percent: int, boundary: int, frequent: Filter, wanted: Filter | None = None
+) -> DataFrame:
     """A row per set and list: list, node, n. ``wanted`` leaves out lists that can't matter."""
 
-    def run(batches) -> Iterator[pa.RecordBatch]:
+    def make(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+        lists = [list_keys(s, percent, boundary, frequent) for s in sets]
+        lists = [keys[wanted.has(keys)] for keys in lists] if wanted is not None else lists
+        times = list(map(len, lists))
+        columns = [np.concatenate(lists).view(np.int64)]
+        columns += [np.repeat(np.array(x, np.int64), times) for x in (list(map(node_of, sets)), list(map(len, sets)))]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["list", "node", "n"])
+
+    return map_sets(docs, size, chosen, make, "list bigint, node bigint, n bigint")
+
+
+def first_members(sets: DataFrame) -> DataFrame:
+    """The members that ``sets`` holds, one a row, in the column list."""
+
+    def run(batches):
         for batch in batches:
-            lists, owners = [], []
-            for i, data in enumerate(batch.column("members").to_pylist()):
-                keys = list_keys(np.frombuffer(data, np.uint64), percent, boundary, frequent)
-                lists.append(keys[wanted.has(keys)] if wanted is not None else keys)
-                owners.append(np.full(len(lists[-1]), i))
-            if lists:
-                owner = np.concatenate(owners)
-                columns = [np.concatenate(lists).view(np.int64), *(batch.column(c).to_numpy(zero_copy_only=False)[owner] for c in ("node", "n"))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["list", "node", "n"])
+            members = np.frombuffer(b"".join(batch.column("members").to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(members)], names=["list"])
 
-    return sets.where("node is not null").select("node", "n", "members").mapInArrow(run, "list bigint, node bigint, n bigint")
+    return sets.select("members").mapInArrow(run, "list bigint")
 
 
 def near(percent: int) -> Column:
@@ -109,28 +132,56 @@ def near(percent: int) -> Column:
     return F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets reach the threshold."""
-    pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    named = Filter(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
+def with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """The pairs (a, b) with the nodes' values of a column as x and y."""
+    left, right = (nodes.select(F.col("node").alias(n), F.col(column).alias(m)) for n, m in (("a", "x"), ("b", "y")))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
 
-    def pick(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(named.has(batch.column("node").to_numpy())))
 
-    some = sets.where("node is not null").select("node", "members").mapInArrow(pick, "node bigint, members binary")
-    some = stored(some.groupBy("node").agg(F.first("members").alias("members")))
+def differences(x: np.ndarray, y: np.ndarray) -> int:
+    """How many members one of two sets has and the other hasn't."""
+    return len(x) + len(y) - 2 * len(np.intersect1d(x, y, assume_unique=True))
+
+
+def not_ruled_out(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose smallest hashes don't show already that their sets differ too much.
+
+    ``heads`` holds for each node n and its smallest members. Up to the lower
+    of two heads' ends both sets are known, so what differs there does differ.
+    """
+    start = F.expr(f"substring(members, 1, 8 * (1 + n * {100 - percent} div 100))")
+    heads = heads.withColumn("head", F.struct("n", start.alias("members")))
 
     def compare(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
-                both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) // 8 + len(y) // 8 - both))
+                first, second = (np.frombuffer(s["members"], np.uint64) for s in (x, y))
+                end = min(first[-1], second[-1])
+                known = differences(first[first <= end], second[second <= end])
+                keep.append((100 + percent) * known <= (100 - percent) * (x["n"] + y["n"]))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return with_both(pairs, heads, "head").mapInArrow(compare, "a bigint, b bigint")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, heads: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets reach the threshold; ``heads`` also names a document of each node."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = stored(not_ruled_out(pairs, heads, percent))
+    named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(heads, "node")
+    sets = shingle_sets(docs, size, Filter(named, "mark")).where("node is not null")
+    sets = stored(sets.select("node", "members"))
+
+    def compare(batches):
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("x"), batch.column("y")):
+                first, second = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                keep.append((100 + percent) * differences(first, second) <= (100 - percent) * (len(first) + len(second)))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left, right = (some.select(F.col("node").alias(n), F.col("members").alias(m)) for n, m in (("a", "x"), ("b", "y")))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a bigint, b bigint")
+    return with_both(pairs, sets, "members").mapInArrow(compare, "a bigint, b bigint")
 
 
 def boundary_by_cost(counts: DataFrame, percent: int) -> int:
@@ -154,18 +205,26 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     Returns doc_id, n_shingles and component_id, the smallest doc_id that
     links reach. Documents without words, or null texts, link with nothing.
     """
-    sets = stored(shingle_sets(docs, size))
-    counts = stored(list_rows(sets, percent, 0, None).groupBy("list").count().where("count > 1"))
+    # Twice as many members as lists use, since the order may skip frequent ones.
+    sets = stored(shingle_sets(docs, size, share=2 * (100 - percent)))
+    heads = sets.where("node is not null").groupBy("node")
+    heads = heads.agg(F.xxhash64(F.min("doc_id")).alias("mark"), F.first("n").alias("n"), F.first("members").alias("members"))
+    heads = stored(heads)
+    counts = stored(first_members(sets).groupBy("list").count().where("count > 1"))
     frequent = Filter(counts.where(F.col("count") > FREQUENT), "list")
     boundary = boundary_by_cost(counts, percent)
 
-    lists = list_rows(sets, percent, boundary, frequent)
-    lists = lists.groupBy("list").agg(F.min(F.struct("n", "node")).alias("lead"), F.max(F.struct("n", "node")).alias("last"))
-    lists = stored(lists.where("lead <> last").select("list", F.col("lead.node").alias("lead"), F.col("lead.n").alias("other_n")))
-    rows = stored(list_rows(sets, percent, boundary, frequent, Filter(lists, "list")).distinct())
+    one_each = Filter(heads, "mark")
+    lists = list_rows(docs, size, one_each, percent, boundary, frequent)
+    lists = lists.groupBy("list").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last")
+    lists = stored(lists.select("list", "lead"))
+    rows = stored(list_rows(docs, size, one_each, percent, boundary, frequent, Filter(lists, "list")).distinct())
+    sizes = heads.select(F.col("node").alias("lead"), F.col("n").alias("other_n"))
 
     led = rows.join(lists, "list").where("node <> lead")
-    first = stored(verified(led.where(near(percent)).select(F.col("node").alias("a"), F.col("lead").alias("b")), sets, percent))
+    first = led.select("node", "n", "lead").distinct().join(sizes, "lead").where(near(percent))
+    first = first.select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    first = stored(verified(first, docs, heads, size, percent))
     group = components(first)
 
     # What the leaders didn't join: compare nodes of different components within a list.
@@ -177,7 +236,7 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     apart = placed.where("component <> lead_component").select("list", "node", "n", "component")
     others = placed.select("list", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
     rest = apart.join(others, "list").where("component <> other_component").where(near(percent))
-    second = verified(rest.select(F.col("node").alias("a"), F.col("other").alias("b")), sets, percent)
+    second = verified(rest.select(F.col("node").alias("a"), F.col("other").alias("b")), docs, heads, size, percent)
 
     group = components(first.unionAll(second))
     members = sets.select("doc_id", "node", "n").join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
