@@ -1,6 +1,8 @@
 """Encoding and decoding whole texts with a byte-pair vocabulary.
 
-A long text is cut into halves, quarters and so on without regard to words,
+No token reaches across white space, so a text is encoded word by word, and a
+word that returns isn't encoded again. Where white space is missing, a piece
+may be of any length. Such a long piece is cut into halves, quarters and so on,
 and the leaves are encoded as one batch. Going back up, only a window around
 each join is encoded again. The window grows until its tokens agree with both
 sides; what lies beyond the agreement can't change, because a token sequence
@@ -9,6 +11,7 @@ is right as soon as all of its neighbours are.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +24,9 @@ LEAF_CHARS = 16_384
 WINDOW_CHARS = 64
 #: Tokens in a row that must be equal, in id and place, where a window meets a side.
 AGREE = 3
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Words whose ids a task remembers before it starts anew, and the longest of them.
+WORDS_KEPT, WORD_CHARS = 500_000, 40
 
 
 @dataclass
@@ -71,6 +77,8 @@ def join(tokenizer: Tokenizer, text: str, left: Span, right: Span) -> Span:
 
 def encode_long(tokenizer: Tokenizer, text: str, leaf_chars: int = LEAF_CHARS) -> list[int]:
     """The ids of a text of any length."""
+    if len(text) <= leaf_chars:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
     cuts = [0, len(text)]
     while cuts[1] > leaf_chars:
         cuts = sorted({*cuts, *((a + b) // 2 for a, b in zip(cuts, cuts[1:]))})
@@ -81,27 +89,53 @@ def encode_long(tokenizer: Tokenizer, text: str, leaf_chars: int = LEAF_CHARS) -
     return [i for i, _, _ in spans[0].tokens]
 
 
+class WordIds(dict):
+    """The ids of words, for vocabularies that drop white space; each word is encoded once while there is room.
+
+    A text's new words are encoded in one call, with a special token between them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS):
+        super().__init__()
+        self.tokenizer, self.leaf_chars = tokenizer, leaf_chars
+        self.mark_id, self.mark = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
+
+    def __missing__(self, word: str) -> list[int]:
+        return encode_long(self.tokenizer, word, self.leaf_chars)
+
+    def learn(self, words: list[str]) -> None:
+        ids = self.tokenizer.encode_batch_fast([self.mark.join(words)], add_special_tokens=False)[0].ids
+        at = 0
+        for word in words[:-1]:
+            end = ids.index(self.mark_id, at)
+            self[word] = ids[at:end]
+            at = end + 1
+        self[words[-1]] = ids[at:]
+
+    def encode(self, text: str) -> list[int]:
+        if len(self) >= WORDS_KEPT:
+            self.clear()
+        words = WORD.findall(text)
+        new = [w for w in set(words) if w not in self and len(w) <= WORD_CHARS and self.mark not in w]
+        if new:
+            self.learn(new)
+        return [i for word in words for i in self[word]]
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """Every text's ids (little-endian unsigned 32-bit integers), their number, and the text they decode to.
 
-    Returns doc_id, n_tokens, ids, decoded. A null text counts as empty and
-    has no ids. Repeated rows are encoded each.
+    ``tokenizer_file`` has a vocabulary that drops white space. Returns doc_id,
+    n_tokens, ids, decoded. A null text counts as empty and has no ids.
+    Repeated rows are encoded each.
     """
 
     def start():
         tokenizer = load(tokenizer_file)
+        known = WordIds(tokenizer, leaf_chars)
 
         def step(columns):
-            texts = [t or "" for t in columns["text"].to_pylist()]
-            ids: list = [None] * len(texts)
-            short = [i for i, t in enumerate(texts) if len(t) <= leaf_chars]
-            for at in range(0, len(short), 100):
-                some = short[at : at + 100]
-                for i, e in zip(some, tokenizer.encode_batch_fast([texts[i] for i in some], add_special_tokens=False)):
-                    ids[i] = e.ids
-            for i, text in enumerate(texts):
-                if ids[i] is None:
-                    ids[i] = encode_long(tokenizer, text, leaf_chars)
+            ids = [known.encode(t or "") for t in columns["text"].to_pylist()]
             return {
                 "doc_id": columns["doc_id"],
                 "n_tokens": [len(x) for x in ids],
