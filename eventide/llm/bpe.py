@@ -12,6 +12,7 @@ is right as soon as all of its neighbours are.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -122,6 +123,14 @@ class WordIds(dict):
         return [i for word in words for i in self[word]]
 
 
+def decoder(tokenizer: Tokenizer) -> Callable[[list[int]], str]:
+    """How ids become text again. Vocabularies without a decoder just have spaces between their tokens."""
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
+    tokens = {i: token for token, i in tokenizer.get_vocab().items()}
+    return lambda ids: " ".join(map(tokens.__getitem__, ids))
+
+
 def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
     """Every text's ids (little-endian unsigned 32-bit integers), their number, and the text they decode to.
 
@@ -132,14 +141,14 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LE
 
     def start():
         tokenizer = load(tokenizer_file)
-        known = WordIds(tokenizer, leaf_chars)
+        known, decode = WordIds(tokenizer, leaf_chars), decoder(tokenizer)
 
         def step(columns):
             ids = [known.encode(t or "") for t in columns["text"].to_pylist()]
             return {
                 "doc_id": columns["doc_id"],
                 "n_tokens": [len(x) for x in ids],
-                "decoded": [tokenizer.decode(x, skip_special_tokens=False) for x in ids],
+                "decoded": [*map(decode, ids)],
                 "ids": [as_bytes(x) for x in ids],
             }
 
