@@ -149,8 +149,7 @@ def not_ruled_out(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame
     ``heads`` holds for each node n and its smallest members. Up to the lower
     of two heads' ends both sets are known, so what differs there does differ.
     """
-    start = F.expr(f"substring(members, 1, 8 * (1 + n * {100 - percent} div 100))")
-    heads = heads.withColumn("head", F.struct("n", start.alias("members")))
+    heads = heads.withColumn("head", F.struct("n", "members"))
 
     def compare(batches):
         for batch in batches:
@@ -207,7 +206,8 @@ def link_documents(docs: DataFrame, size: int = 3, percent: int = 90) -> DataFra
     """
     # Twice as many members as lists use, since the order may skip frequent ones.
     sets = stored(shingle_sets(docs, size, share=2 * (100 - percent)))
-    heads = sets.where("node is not null").groupBy("node")
+    start = F.expr(f"substring(members, 1, 8 * (1 + n * {100 - percent} div 100))")
+    heads = sets.where("node is not null").withColumn("members", start).groupBy("node")
     heads = heads.agg(F.xxhash64(F.min("doc_id")).alias("mark"), F.first("n").alias("n"), F.first("members").alias("members"))
     heads = stored(heads)
     counts = stored(first_members(sets).groupBy("list").count().where("count > 1"))
