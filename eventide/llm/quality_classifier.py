@@ -138,5 +138,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, per_c
         share = rows["y"].mean()
         intercept += float(np.log(prior / (1 - prior)) - np.log(share / (1 - share)))
     found = {f"_stat_{n}": c for n, c in statistics(F.col("text")).items()}
-    scored = docs.withColumns(found).withColumn("score", score_expression(rules, intercept, list(found)))
+    # A generated row, so that a filter on the score doesn't compute the statistics anew for every rule.
+    row = F.struct(*(c.alias(n) for n, c in found.items()))
+    scored = docs.select("*", F.inline(F.array(row))).withColumn("score", score_expression(rules, intercept, list(found)))
     return scored.drop(*found)
