@@ -1,16 +1,14 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by comparing all vectors of a label with each other.
 
-Each pass sorts the vectors of a label by the signs of random projections and
-compares every vector with a bounded window of its neighbours in that order.
-Pairs that reach the threshold are united over all passes. Within the groups
-that this gives, all pairs are then compared exactly, in blocks of bounded
-size, so that links are counted right in groups larger than any window.
+The vectors of a label are dealt into blocks of bounded size, and each pair of
+blocks is compared in a task of its own. No pair of vectors is left out, however
+the vectors are spread. The comparisons grow with the square of a label's size;
+what a pair of blocks returns grows only with the number of its vectors.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,111 +16,92 @@ from pyspark.sql import functions as F
 from eventide.llm.arrow import stored
 from eventide.llm.graph import components
 
-PASSES, WINDOW, BITS, BLOCK = 10, 32, 60, 512
+#: About how many numbers the vectors of a block have together, and how many vectors are compared with a block at once.
+BLOCK, STRIPE = 1 << 19, 512
 
 
-def unit_vectors(values: list[bytes]) -> np.ndarray:
-    """Vectors of one size, in double precision and of length 1."""
-    x = np.frombuffer(b"".join(values), np.float64).reshape(len(values), -1)
-    return x / np.linalg.norm(x, axis=1, keepdims=True)
-
-
-def projection_keys(vectors: DataFrame, seed: int) -> DataFrame:
-    """A row per usable vector and pass: pass, label, size, key, vec_id, vector (doubles as bytes)."""
+def unit_vectors(vectors: DataFrame) -> DataFrame:
+    """The usable vectors at length 1: label, size, vec_id, vector (doubles as bytes)."""
 
     def run(batches):
-        planes = {}
         for batch in batches:
-            ids, labels = batch.column("vec_id").to_pylist(), batch.column("label").to_pylist()
             rows = []
-            for i, label, value in zip(ids, labels, batch.column("embedding").to_pylist()):
+            for i, label, value in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "label", "embedding"))):
                 if value and None not in value and None not in (i, label):
                     x = np.array(value, np.float64)
                     if np.isfinite(x).all() and x.any():
                         x /= np.abs(x).max()  # squares of very large or small components stay finite
-                        planes.setdefault(len(x), np.random.default_rng(seed).normal(size=(len(x), PASSES * BITS)))
-                        bits = (x @ planes[len(x)] > 0).reshape(PASSES, BITS)
-                        keys = bits @ (1 << np.arange(BITS - 1, -1, -1))
-                        rows += [(p, label, len(x), k, i, x.tobytes()) for p, k in enumerate(keys.tolist())]
-            kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-            columns = zip(*rows) if rows else [[]] * 6
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], names=["pass", "label", "size", "key", "vec_id", "vector"]
-            )
+                        rows.append((label, len(x), i, (x / np.linalg.norm(x)).tobytes()))
+            columns = zip(*rows) if rows else [[]] * 4
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary()]
+            arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["label", "size", "vec_id", "vector"])
 
     rows = vectors.select("vec_id", F.col("label").cast("bigint").alias("label"), "embedding")
-    return rows.mapInArrow(run, "pass int, label bigint, size int, key bigint, vec_id bigint, vector binary")
+    return rows.mapInArrow(run, "label bigint, size int, vec_id bigint, vector binary")
 
 
-def spanning(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Enough of the pairs to connect what all of them connect."""
-    parent: dict[int, int] = {}
+def packed_blocks(rows: DataFrame) -> DataFrame:
+    """A row per block: label, size, blocks (of the label), block, ids and vectors (as bytes)."""
+    sizes = rows.groupBy("label", "size").agg(F.ceil(F.count("*") * F.col("size") / BLOCK).cast("int").alias("blocks"))
+    dealt = rows.join(sizes, ["label", "size"]).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
+    keys = ["label", "size", "blocks", "block"]
 
-    def root(i: int) -> int:
-        while (up := parent.setdefault(i, i)) != i:
-            parent[i] = i = parent[up]
-        return i
+    def pack(table: pa.Table) -> pa.Table:
+        ids, vectors = table.column("vec_id").to_numpy().tobytes(), b"".join(table.column("vector").to_pylist())
+        return table.select(keys).slice(0, 1).append_column("ids", pa.array([ids])).append_column("vectors", pa.array([vectors]))
 
-    kept = []
-    for a, b in pairs:
-        if (x := root(a)) != (y := root(b)):
-            parent[x] = y
-            kept.append((a, b))
-    return kept
+    return dealt.groupBy(*keys).applyInArrow(pack, "label bigint, size int, blocks int, block int, ids binary, vectors binary")
 
 
-def neighbour_links(rows: DataFrame, threshold: float) -> DataFrame:
-    """Links (a, b) between vectors that stand close to each other in some pass."""
-    group = ["pass", "label", "size"]
+def compare(x: np.ndarray, y: np.ndarray, threshold: float, same: bool) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """How many links each vector of x and of y has with the other block, and enough links to connect what all connect.
 
-    def run(batches):
-        last = None
-        for batch in batches:
-            table = pa.Table.from_batches([last, batch] if last is not None else [batch]).combine_chunks()
-            last = table.slice(max(0, len(table) - WINDOW)).combine_chunks().to_batches()[0] if len(table) else None
-            keys = np.column_stack([table.column(c).to_numpy() for c in group])
-            ids, values = table.column("vec_id").to_numpy(), table.column("vector").to_pylist()
-            found = []
-            sizes = keys[:, 2]
-            for part in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(sizes)) + 1):
-                if len(part):
-                    x, own = unit_vectors([values[i] for i in part]), keys[part]
-                    for lag in range(1, min(WINDOW, len(part) - 1) + 1):
-                        close = np.einsum("ij,ij->i", x[lag:], x[:-lag]) >= threshold
-                        close &= (own[lag:] == own[:-lag]).all(axis=1)
-                        at = part[np.flatnonzero(close)]
-                        found += zip(ids[at].tolist(), ids[at + lag].tolist())
-            links = spanning(found)
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in links], pa.int64()) for i in range(2)], names=["a", "b"])
-
-    order = [*group, "key", "vec_id"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "a bigint, b bigint")
-
-
-def count_links(members: DataFrame, threshold: float) -> DataFrame:
-    """Per vector, how many others of its component it links with: vec_id, n_links.
-
-    A component's vectors are dealt into blocks; each pair of blocks is one
-    group of bounded size.
+    ``same`` says that x and y are one block, whose vectors don't link with themselves.
     """
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("component", "vec_id", "vector", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        x, own = unit_vectors(rows["vector"].tolist()), rows["own"].to_numpy()
-        linked = x @ x.T >= threshold
-        np.fill_diagonal(linked, False)
-        if rows["i"].iloc[0] != rows["j"].iloc[0]:
-            linked &= own[:, None] != own
-        return pd.DataFrame({"vec_id": rows["vec_id"], "n": linked.sum(axis=1)})
-
-    counts = dealt.groupBy("component", "i", "j").applyInPandas(count, "vec_id bigint, n bigint")
-    return counts.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
-
-
-def link_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) -> DataFrame:
+    of_x, of_y, links = np.zeros(len(x), np.int64), np.zeros(len(y), np.int64), []
+    group = np.arange(len(y))  # equal for vectors of y that the links so far connect
+    for start in range(0, len(x), STRIPE):
+        linked = x[start : start + STRIPE] @ y.T >= threshold
+        if same:
+            np.fill_diagonal(linked[:, start:], False)
+        of_x[start : start + STRIPE] = linked.sum(axis=1)
+        of_y += linked.sum(axis=0)
+        for i in np.flatnonzero(linked.any(axis=1)):
+            others = np.flatnonzero(linked[i])
+            groups = group[others]
+            if (groups == groups[0]).all():
+                links.append((start + i, others[0]))
+            else:
+                links += [(start + i, others[k]) for k in np.unique(groups, return_index=True)[1]]
+                group[np.isin(group, groups)] = groups[0]
+    return of_x, of_y, links
+
+
+def block_links(blocks: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b), and rows (a, n) with the number of links that vector a has in a pair of blocks."""
+    paired = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    paired = paired.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+
+    def run(table: pa.Table) -> pa.Table:
+        a, b, n = [np.empty(0, np.int64)], [], []
+        same = table.column("i")[0] == table.column("j")[0]
+        if same or len(table) == 2:  # a block may have got no vectors
+            ids = [np.frombuffer(v, np.int64) for v in table.column("ids").to_pylist()]
+            x = [np.frombuffer(v, np.float64).reshape(len(k), -1) for k, v in zip(ids, table.column("vectors").to_pylist())]
+            of_x, of_y, links = compare(x[0], x[-1], threshold, same)
+            first, second = np.array(links, np.int64).reshape(-1, 2).T
+            a, b = [ids[0][first]], ids[-1][second].tolist()
+            for own, count in [(ids[0], of_x)] if same else [(ids[0], of_x), (ids[1], of_y)]:
+                a.append(own[count > 0])
+                n += count[count > 0].tolist()
+        columns = np.concatenate(a), b + [None] * len(n), [None] * len(b) + n
+        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "n"])
+
+    return paired.select("label", "size", "i", "j", "ids", "vectors").groupBy("label", "size", "i", "j").applyInArrow(run, "a bigint, b bigint, n bigint")
+
+
+def link_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     """Groups of near-equal vectors: vec_id, n_links, component_id and kept.
 
     Vectors link when their labels are equal and their cosine, in double
@@ -131,11 +110,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.98, seed: int = 5) ->
     label or of different sizes. ``component_id`` is the smallest vec_id that
     links reach, ``kept`` marks one vector of each group.
     """
-    rows = projection_keys(vectors, seed)
-    group = components(neighbour_links(rows, threshold)).withColumnRenamed("node", "vec_id")
-    first = rows.where(F.col("pass") == 0).select("vec_id", "vector")
-    members = stored(first.join(group, "vec_id"))
-    counts = count_links(members, threshold)
+    links = stored(block_links(packed_blocks(unit_vectors(vectors)), threshold))
+    group = components(links.where("b is not null")).withColumnRenamed("node", "vec_id")
+    counts = links.where("n is not null").groupBy(F.col("a").alias("vec_id")).agg(F.sum("n").alias("n_links"))
     found = vectors.select("vec_id").join(group, "vec_id", "left").join(counts, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return found.select(

@@ -101,7 +101,7 @@ def test_vector_links_against_all_pairs(spark):
             centre = rng.normal(size=16)
             rows += [(label, (centre + rng.normal(size=16) * 0.08).tolist()) for _ in range(rng.integers(1, 4))]
     centre = rng.normal(size=16)
-    rows += [(0, (centre + rng.normal(size=16) * 0.03).tolist()) for _ in range(700)]  # larger than windows and blocks
+    rows += [(0, (centre + rng.normal(size=16) * 0.03).tolist()) for _ in range(700)]  # one large group
     rows += [(0, None), (0, [0.0] * 16), (0, [float("nan")] * 16), (0, [None] * 16), (None, [1.0] * 16), (None, [1.0] * 16), (0, []), (0, [1.0])]
     table = [(2 * i, vector, label) for i, (label, vector) in enumerate(rows)]
     vectors = spark.createDataFrame(table, "vec_id bigint, embedding array<double>, label int")
@@ -120,3 +120,16 @@ def test_vector_links_against_all_pairs(spark):
     assert sum(r["n_links"] for r in found.values()) >= 0.99 * sum(true.values())
     assert sum(r["component_id"] == groups[i] for i, r in found.items()) >= 0.99 * len(groups)
     assert all(r["kept"] == (r["component_id"] == i) for i, r in found.items())
+
+
+def test_copies_that_link_only_with_their_original(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 1 << 16)  # several blocks
+    rng = np.random.default_rng(7)
+    original = np.eye(64)[0]
+    away = rng.normal(size=(4000, 64)) * (original == 0)
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    x = np.vstack([0.981 * original + np.sqrt(1 - 0.981**2) * away, original])
+    linked = x @ x.T >= 0.98
+    vectors = spark.createDataFrame([(i, v, 0) for i, v in enumerate(x.tolist())], "vec_id bigint, embedding array<double>, label int")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_dedup.link_vectors(vectors).collect()}
+    assert found == {i: (n - 1, 0) for i, n in enumerate(linked.sum(axis=1).tolist())}
