@@ -91,7 +91,7 @@ def list_keys(members: np.ndarray, percent: int, boundary: int, frequent: Filter
     late = frequent.has(members)
     members = np.concatenate([members[~late][: spare + 2], members[late][: spare + 2]])
     keys = []
-    if n < boundary and spare:
+    if n < boundary and 100 * n >= percent * (n + 1):  # smaller sets link with equal ones only
         first, second = np.triu_indices(min(n, spare + 2), 1)
         pairs = members[first] * np.uint64(0xC2B2AE3D27D4EB4F) + members[second]
         keys.append(pairs ^ (pairs >> np.uint64(32)))

@@ -45,7 +45,9 @@ def shingles(text: str | None, size: int) -> frozenset:
 def test_document_links_are_exact(spark, size, percent):
     base = " ".join(f"w{i}" for i in range(60))
     variants = [base.replace(f"w{i} ", f"v{i} ", 1) for i in range(50)]  # one group with more variants than a frequent n-gram needs
-    texts = [*ODD_TEXTS, *ODD_TEXTS, *variants, *invented_texts(150, seed=size)]
+    short = [" ".join(f"s{n}.{i}" for i in range(n)) for n in (8, 9, 11)]  # a word more is as much as they may differ by, for one n each
+    longer = [t for text in short for t in (f"{text} more", f"other {text}")]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, *variants, *short, *longer, *invented_texts(150, seed=size)]
     docs = documents(spark, texts)
     ids = by_id(docs, "text")
     sets = {i: shingles(t, size) for i, (t,) in ids.items()}
