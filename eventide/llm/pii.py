@@ -69,14 +69,22 @@ def known_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def unknown_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[int, int, None]]:
-    """Other words with a digit or an at sign, without punctuation at their end."""
-    found, at, known = [], 0, sorted(known)
+    """Other words with a digit or an at sign, and whole runs of words with digits, without punctuation at their end."""
+    found, runs, at, known = [], [[]], 0, sorted(known)
     for word in WORD.finditer(text):
         while at < len(known) and known[at][1] <= word.start():
             at += 1
-        if MARK.search(word[0]) and (at == len(known) or known[at][0] >= word.end()):
+        free = at == len(known) or known[at][0] >= word.end()
+        if free and MARK.search(word[0]):
             found.append((word.start(), word.start() + len(word[0].rstrip(".,;:!?)")), None))
-    return found
+            if DIGIT.search(word[0]):
+                runs[-1].append(found[-1])
+                if word[0][-1] in ".,;:!?":
+                    runs.append([])
+                continue
+        if runs[-1] and (not free or word[0].strip("-/()+")):  # signs between digits don't end a run
+            runs.append([])
+    return found + [(run[0][0], run[-1][1], None) for run in runs if len(run) > 1]
 
 
 def contexts(text: str, start: int, end: int) -> tuple[str | None, str | None]:
@@ -112,13 +120,17 @@ def score_identifiers(single: DataFrame) -> DataFrame:
     patterns before and around. Copies of a text add nothing, since patterns
     count different identifiers.
     """
-    edges = single.select("value", F.explode(F.array("before", "around")).alias("pattern")).where("pattern is not null")
-    edges = stored(edges.distinct())
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
+    # The word before a run counts the run's first word already; only unknown runs have white space.
+    run = F.col("kind").isNull() & F.col("value").rlike(r"[\x20\x09-\x0D]")
+    sides = F.array(F.struct(F.col("before").alias("pattern"), (~run).alias("counts")), F.struct(F.col("around").alias("pattern"), F.lit(True).alias("counts")))
+    edges = single.select("value", F.inline(sides)).where("pattern is not null")
+    edges = stored(edges.groupBy("value", "pattern").agg(F.max("counts").alias("counts")))
+    counted = edges.where("counts")
+    sizes = counted.groupBy("pattern").agg(F.count("*").alias("size"))
     known = stored(single.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct())
     scores = known
     for _ in range(ROUNDS):
-        good = edges.join(scores, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.count("*").alias("n"))
+        good = counted.join(scores, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.count("*").alias("n"))
         good = good.where(F.col("n") >= MIN_SUPPORT).join(sizes, "pattern")
         good = good.select("pattern", "kind", (F.col("sum") / F.col("size")).alias("score")).where(F.col("score") >= MIN_SCORE)
         new = edges.join(good, "pattern").groupBy("value", "kind").agg(F.max("score").alias("score"))

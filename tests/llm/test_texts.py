@@ -61,6 +61,14 @@ def test_contexts_discover_identifiers_of_unknown_form(spark):
     assert masked[61] == ("please dial [phone] now",) and masked[1] == ("some text dial [phone] now",)
 
 
+def test_contexts_discover_identifiers_with_spaces(spark):
+    # Invented contact lines; the numbers after the first twenty have no known form.
+    known = [f"some text dial +1 (988) 555-24{i:02} now" for i in range(20)]
+    spaced = ["please dial 0912 345 678", "dial (0913) 345 - 679, or come at 10 30", "chapter 0914 345 680 of the book"]
+    masked = by_id(pii.mask(documents(spark, known + spaced)), "text")
+    assert [masked[i][0] for i in (61, 64, 67)] == ["please dial [phone]", "dial [phone], or come at 10 30", spaced[2]]
+
+
 def plain_figures(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
