@@ -21,7 +21,7 @@ from eventide.llm.labels import training_rows
 #: Labelled documents of each class to train on, at most.
 TRAINING_PER_CLASS = 1_500
 WINDOW, STRIDE = 64, 32
-HIDDEN, LETTERS, LETTER_SIZE, PREFIX = 8, 8, 4, 6
+HIDDEN, LETTER_SIZE, PREFIX = 8, 4, 6
 EPOCHS, BATCH, RATE = 8, 128, 0.02
 GROUP_WORDS = 150_000
 GROUP_WINDOWS = 8_192
@@ -67,9 +67,9 @@ class WordEvidence:
         return out
 
 
-def letters(ws: list[bytes]) -> np.ndarray:
-    """The first bytes of each word, padded with zeros."""
-    return np.array(ws, dtype=f"S{LETTERS}").view(np.uint8).reshape(len(ws), LETTERS)
+def letters(ws: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of the words, and for each byte the place of its word."""
+    return np.frombuffer(b"".join(ws), np.uint8), np.repeat(np.arange(len(ws)), list(map(len, ws)))
 
 
 def window_starts(n: int) -> list[int]:
@@ -94,11 +94,10 @@ class Network:
             self.p |= {f"w{way}": weights(size, 3 * HIDDEN), f"u{way}": weights(HIDDEN, 3 * HIDDEN)}
             self.p[f"c{way}"] = np.zeros(3 * HIDDEN, np.float32)
 
-    def inputs(self, evidence: np.ndarray, chars: np.ndarray) -> np.ndarray:
-        table, total = self.p["letters"], np.zeros((len(chars), LETTER_SIZE), np.float32)
-        for k in range(LETTERS):
-            total += table[chars[:, k]]
-        return np.concatenate([evidence, total], axis=1)
+    def inputs(self, evidence: np.ndarray, chars: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+        values, owner = chars
+        total = [np.bincount(owner, column[values], len(evidence)) for column in self.p["letters"].T]
+        return np.column_stack([evidence, *total]).astype(evidence.dtype)
 
     def forward(self, x: np.ndarray, at: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, tuple]:
         """Logits of windows; ``at`` (windows, WINDOW) are rows of x, ``real`` tells words from padding."""
@@ -124,7 +123,7 @@ class Network:
 
     training = False
 
-    def gradients(self, evidence: np.ndarray, chars: np.ndarray, at: np.ndarray, real: np.ndarray, y: np.ndarray) -> dict:
+    def gradients(self, evidence: np.ndarray, chars: tuple[np.ndarray, np.ndarray], at: np.ndarray, real: np.ndarray, y: np.ndarray) -> dict:
         """Of the mean log loss by every parameter; no word may stand in two windows here."""
         x = self.inputs(evidence, chars)
         logits, (steps, seen, share, pooled, saved) = self.forward(x, at, real)
@@ -152,7 +151,8 @@ class Network:
                 d_gates[at[:, t]] = np.concatenate([d_z, d_reset, d_new], axis=1)
             g |= {f"u{way}": d_u, f"w{way}": x.T @ d_gates, f"c{way}": d_gates.sum(axis=0)}
             d_x += d_gates @ w.T
-        each = [np.bincount(chars.ravel(), np.repeat(d_x[:, 2 + k], LETTERS), 256) for k in range(LETTER_SIZE)]
+        values, owner = chars
+        each = [np.bincount(values, d_x[owner, 2 + k], 256) for k in range(LETTER_SIZE)]
         g["letters"] = np.column_stack(each)
         return g
 
@@ -171,7 +171,7 @@ def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 11) -> tuple[Wor
             for a in {starts[int(np.argmax(weight))], *([] if y else [starts[random.integers(len(starts))]])}:
                 part = ws[a : a + WINDOW]
                 pad = WINDOW - len(part)
-                rows.append((np.pad(found[a : a + WINDOW], ((0, pad), (0, 0))), letters(part + [b""] * pad), len(part), y))
+                rows.append((np.pad(found[a : a + WINDOW], ((0, pad), (0, 0))), part + [b""] * pad, len(part), y))
     if not 0 < sum(r[3] for r in rows) < len(rows):
         return evidence, network
     network.training = True
@@ -184,7 +184,8 @@ def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 11) -> tuple[Wor
             at = np.arange(len(some) * WINDOW).reshape(-1, WINDOW)
             real = np.arange(WINDOW) < np.array([r[2] for r in some])[:, None]
             y = np.array([r[3] for r in some])
-            g = network.gradients(np.concatenate([r[0] for r in some]), np.concatenate([r[1] for r in some]), at, real, y)
+            chars = letters([w for r in some for w in r[1]])
+            g = network.gradients(np.concatenate([r[0] for r in some]), chars, at, real, y)
             step += 1
             for k, v in g.items():  # Adam
                 first[k] += 0.1 * (v - first[k])
@@ -198,7 +199,8 @@ def fit(texts: list[str | None], toxic: np.ndarray, seed: int = 11) -> tuple[Wor
 def score_group(split: list[list[bytes]], evidence: WordEvidence, network: Network) -> np.ndarray:
     """The probability of each text's worst window."""
     flat = [w for ws in split for w in ws] + [b""]
-    x = network.inputs(evidence.features(flat), letters(flat))
+    places = {w: i for i, w in enumerate(dict.fromkeys(flat))}
+    x = network.inputs(evidence.features([*places]), letters([*places]))[[places[w] for w in flat]]
     x[-1] = 0
     begins = np.cumsum([0, *map(len, split)])
     starts = [window_starts(len(ws)) for ws in split]

@@ -133,6 +133,16 @@ def test_toxic_words_anywhere_in_long_texts_are_found(spark):
     assert ((rows["score"] >= 0.5) == (rows["toxic"] == 1)).mean() > 0.95
 
 
+def test_ends_of_long_unknown_words_count():
+    rng = random.Random(2)
+    toxic = np.arange(600) % 2
+    # Made-up words that differ by class only after their tenth letter.
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=10)) + ("zzzz" if y else "eeee") for _ in range(20)) for y in toxic]
+    evidence, network = toxicity.fit(texts[:400], toxic[:400])
+    scores = toxicity.score_group([toxicity.words(t) for t in texts[400:]], evidence, network)
+    assert ((scores >= 0.5) == (toxic[400:] == 1)).mean() > 0.95
+
+
 def test_windows_cover_every_word():
     for n in (0, 1, toxicity.WINDOW, toxicity.WINDOW + 1, 1000):
         starts = toxicity.window_starts(n)
@@ -144,7 +154,7 @@ def test_gradients_of_the_network():
     network, rng = toxicity.Network(3), np.random.default_rng(0)
     network.p = {k: v.astype(float) for k, v in network.p.items()}
     network.training = True
-    evidence, chars = rng.normal(size=(192, 2)), rng.integers(0, 255, (192, toxicity.LETTERS))
+    evidence, chars = rng.normal(size=(192, 2)), toxicity.letters([rng.bytes(n) for n in rng.integers(0, 16, 192)])
     at, real = np.arange(192).reshape(3, 64), np.arange(64) < np.array([64, 10, 3])[:, None]
     y = np.array([1, 0, 1])
 
