@@ -15,8 +15,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide import session, specs
-from eventide.operators import activity, cohorts, facets, funnels, health, ordering, periods, styles, taxonomy
-from eventide.plans import bundle, live, refresh
+from eventide.operators import (
+    acquisition,
+    activity,
+    cohorts,
+    facets,
+    funnels,
+    health,
+    ordered,
+    ordering,
+    parameters,
+    periods,
+    persons,
+    retention,
+    sessions,
+    styles,
+    subscriptions,
+    taxonomy,
+)
+from eventide.plans import bundle, console, live, refresh
 from eventide.sources import events, stores, tables
 from eventide.streaming import ConsoleStore, run_incremental_refresh
 
@@ -197,11 +214,44 @@ def funnel_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.funnel_by_source(log(spark, data_dir), funnel_spec(spark, data_dir))
 
 
+def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that pass each feature funnel's steps one after another, and the loss at each step."""
+    return ordered.ordered_funnel(log(spark, data_dir), funnel_spec(spark, data_dir))
+
+
 def rules(spark: SparkSession, data_dir: str) -> tuple[specs.Rule, ...]:
     """The taxonomy rules of ``event_rules``, read with a size bound."""
     return specs.taxonomy_rules(tables.event_rules(spark, data_dir))
 
 
+# -- devices, sessions and persons ---------------------------------------------
+
+
+def device_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first day, the share of devices active again exactly 1, 7 and 28 days later."""
+    return retention.device_retention(log(spark, data_dir))
+
+
+def session_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events on which sessions end."""
+    return sessions.session_exits(log(spark, data_dir), rules(spark, data_dir))
+
+
+def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which events follow each event within a session."""
+    return sessions.event_transitions(log(spark, data_dir), rules(spark, data_dir))
+
+
+def person_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices joined into persons by shared accounts and subscribers."""
+    return persons.person_map(log(spark, data_dir), tables.subscriber_devices(spark, data_dir))
+
+
+def param_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which parameters each event carries, and how well they are filled."""
+    return parameters.param_inventory(log(spark, data_dir))
+
+
 # -- taxonomy ------------------------------------------------------------------
 
 
@@ -402,6 +452,57 @@ def break_even(spark: SparkSession, data_dir: str, as_of: date | None = None, fx
     return cohorts.break_even(cohort_roas(spark, data_dir, as_of, fx))
 
 
+def payback_forecast(spark: SparkSession, data_dir: str, as_of: date | None = None, fx: float = cohorts.VND_PER_USD) -> DataFrame:
+    """Cohort revenue and return on ad spend, projected to horizons not reached yet."""
+    return cohorts.payback_forecast(cohort_roas(spark, data_dir, as_of, fx))
+
+
+# -- subscriptions and acquisition ---------------------------------------------
+
+
+def cancel_revenue(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
+    """Per due day and plan: payments not renewed, and the revenue lost with them."""
+    return subscriptions.cancel_revenue(tables.payments(spark, data_dir), as_of=as_of)
+
+
+def subscription_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: how devices of paying, trial, lapsed and free users are used."""
+    devices = tables.subscriber_devices(spark, data_dir)
+    return subscriptions.subscription_usage(log(spark, data_dir), tables.payments(spark, data_dir), devices)
+
+
+def network_acquisition(spark: SparkSession, data_dir: str, fx: float = cohorts.VND_PER_USD) -> DataFrame:
+    """Per ad network: spend, devices and buyers, and the cost of each."""
+    return acquisition.network_acquisition(log(spark, data_dir), tables.ad_spend(spark, data_dir), fx)
+
+
+def install_attribution(
+    spark: SparkSession, data_dir: str, window_days: int = acquisition.CLICK_WINDOW_DAYS
+) -> DataFrame:
+    """Every installed device with the last ad click before its install."""
+    return acquisition.install_attribution(log(spark, data_dir), tables.ad_clicks(spark, data_dir), window_days)
+
+
+def campaign_payback(
+    spark: SparkSession, data_dir: str, out: str | None = None, as_of: date | None = None, fx: float = cohorts.VND_PER_USD
+) -> DataFrame:
+    """Store, per ad campaign and horizon, its spend and the revenue of the subscribers it brought."""
+    report = acquisition.campaign_payback(
+        install_attribution(spark, data_dir),
+        tables.subscriber_devices(spark, data_dir),
+        tables.payments(spark, data_dir),
+        tables.ad_spend(spark, data_dir),
+        fx,
+        as_of,
+    )
+    return refresh.store_table(spark, report, _target(spark, out, "campaigns"), "campaign_payback").drop("built_at")
+
+
+def paywall_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: paywall views, and the purchases made after seeing that paywall last."""
+    return acquisition.paywall_purchases(log(spark, data_dir))
+
+
 # -- loaders and stores --------------------------------------------------------
 #
 # Jobs that store tables write under ``out`` when given, else under a fresh
@@ -455,6 +556,16 @@ def report_bundle(spark: SparkSession, data_dir: str, generated_at: dt.datetime
     return bundle.report_bundle(activity.date_bounds(lg), tbls, tables.funnel_steps(spark, data_dir), generated_at)
 
 
+def console_document(
+    spark: SparkSession, data_dir: str, out: str | None = None, generated_at: dt.datetime | None = None
+) -> DataFrame:
+    """Publish the event console's data as one JSON document, replacing the previous one."""
+    generated_at = generated_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    document = console.console_document(log(spark, data_dir), rules(spark, data_dir), generated_at)
+    path = f"{_out(spark, out, 'console_document')}/console.json"
+    return console.publish(spark, document, path, session.run_folder(spark, "console_staging"))
+
+
 # -- refresh jobs --------------------------------------------------------------
 
 

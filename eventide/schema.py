@@ -90,10 +90,29 @@ TRACKING_PLAN = T.StructType(
     ]
 )
 
+AD_CLICKS = T.StructType(
+    [
+        T.StructField("click_id", T.LongType(), True),
+        T.StructField("clicked_at", T.TimestampType(), True),
+        T.StructField("campaign_id", T.LongType(), True),
+        T.StructField("user_pseudo_id", T.StringType(), True),
+    ]
+)
+
+SUBSCRIBER_DEVICES = T.StructType(
+    [
+        T.StructField("subscriber_id", T.StringType(), True),
+        T.StructField("user_pseudo_id", T.StringType(), True),
+        T.StructField("linked_at", T.TimestampType(), True),
+    ]
+)
+
 TABLES = {
     "app_events": APP_EVENTS,
     "payments": PAYMENTS,
     "ad_spend": AD_SPEND,
+    "ad_clicks": AD_CLICKS,
+    "subscriber_devices": SUBSCRIBER_DEVICES,
     "funnel_steps": FUNNEL_STEPS,
     "event_rules": EVENT_RULES,
     "tracking_plan": TRACKING_PLAN,

@@ -36,6 +36,14 @@ def ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ad_spend")
 
 
+def ad_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "ad_clicks")
+
+
+def subscriber_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "subscriber_devices")
+
+
 def funnel_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "funnel_steps")
 

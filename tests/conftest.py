@@ -8,7 +8,16 @@ import pytest
 
 from eventide.session import build_session
 
-TABLES = ("app_events", "payments", "ad_spend", "funnel_steps", "event_rules", "tracking_plan")
+TABLES = (
+    "app_events",
+    "payments",
+    "ad_spend",
+    "ad_clicks",
+    "subscriber_devices",
+    "funnel_steps",
+    "event_rules",
+    "tracking_plan",
+)
 
 
 def data_root() -> str:
