@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from eventide.llm import (
     bpe,
+    fill_in_middle,
+    html_text,
     line_dedup,
     ngram_join,
     packing,
@@ -93,3 +95,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, labels).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with digests of the new and of the restored text."""
+    rows = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    digests = {"output_sha256": F.col("text"), "restored_sha256": fill_in_middle.restored()}
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *(F.sha2(c, 256).alias(n) for n, c in digests.items()))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return html_text.extract_text(spark, read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
