@@ -40,6 +40,13 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[dict], dict]], colu
     return df.mapInArrow(run, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 
 
+def free_name(name: str, taken: list[str]) -> str:
+    """The name, with underscores in front until no column has it; Spark ignores case."""
+    while name.lower() in map(str.lower, taken):
+        name = f"_{name}"
+    return name
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the shared folder of ``spark.checkpoint.dir``.
 

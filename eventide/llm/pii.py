@@ -4,8 +4,8 @@ Emails, IP addresses, card and phone numbers of a known form are the seeds.
 The words around the seeds are patterns. Patterns and the identifiers they
 surround make a graph: a pattern is as good as the share of its identifiers
 that are known to be of a kind, and an identifier is as likely of that kind as
-its best pattern says. After a few rounds, identifiers that good patterns
-surround count as personal data too, whatever their form.
+its best pattern says. This goes on until no new pattern is good; identifiers that
+good patterns surround count as personal data too, whatever their form.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.arrow import map_batches, stored
+from eventide.llm.arrow import free_name, map_batches, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -27,10 +27,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 MARK = re.compile("[0-9@]")
-WORD_BEFORE = re.compile(r"([^\x20\x09-\x0D]{1,40})[\x20\x09-\x0D]+\Z")
-WORD_AFTER = re.compile(r"[\x20\x09-\x0D]+([^\x20\x09-\x0D]{1,40})")
 #: A pattern needs so many different known identifiers, and such a share of all it surrounds.
-MIN_SUPPORT, MIN_SCORE, ROUNDS = 3, 0.8, 2
+MIN_SUPPORT, MIN_SCORE = 3, 0.8
 
 
 def luhn(digits: str) -> bool:
@@ -87,11 +85,23 @@ def unknown_spans(text: str, known: list[tuple[int, int, str]]) -> list[tuple[in
     return found + [(run[0][0], run[-1][1], None) for run in runs if len(run) > 1]
 
 
-def contexts(text: str, start: int, end: int) -> tuple[str | None, str | None]:
-    """The patterns of a span: the word before it, and that with the word after it; digits count as equal."""
-    before, after = WORD_BEFORE.search(text[max(0, start - 60) : start]), WORD_AFTER.match(text, end)
-    left = before and DIGIT.sub("0", before[1].lower())
-    return left and f"{left} _", left and after and f"{left} _ {DIGIT.sub('0', after[1].lower())}"
+def contexts(text: str, spans: list[tuple]) -> list[tuple[str | None, str | None]]:
+    """The patterns of each span: the word before it, and that with the word after it; digits count as equal.
+
+    White space of any length may lie between. Spans within a word have no patterns.
+    """
+    words = [m.span() for m in WORD.finditer(text)] if spans else []
+    starting, ending = ({w[side]: i for i, w in enumerate(words)} for side in range(2))
+
+    def word(i: int) -> str:
+        return DIGIT.sub("0", text[slice(*words[i])].lower())
+
+    found = []
+    for start, end, _ in spans:
+        first, last = starting.get(start), ending.get(end)
+        left = f"{word(first - 1)} _" if first else None
+        found.append((left, f"{left} {word(last + 1)}" if left and last is not None and last + 1 < len(words) else None))
+    return found
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -103,7 +113,7 @@ def mentions(docs: DataFrame) -> DataFrame:
             text = text or ""
             known = known_spans(text)
             spans = known + (unknown_spans(text, known) if MARK.search(text) else [])
-            around = [contexts(text, a, b) for a, b, _ in spans]
+            around = contexts(text, spans)
             values = [text[a:b].lower() for a, b, _ in spans]
             rows.append((*([s[i] for s in spans] for i in range(3)), values, *([c[i] for c in around] for i in range(2))))
         return {"doc_id": columns["doc_id"]} | dict(zip(list(kinds)[1:], zip(*rows)))
@@ -128,11 +138,15 @@ def score_identifiers(single: DataFrame) -> DataFrame:
     counted = edges.where("counts")
     sizes = counted.groupBy("pattern").agg(F.count("*").alias("size"))
     known = stored(single.where("kind is not null").select("value", "kind", F.lit(1.0).alias("score")).distinct())
-    scores = known
-    for _ in range(ROUNDS):
+    scores, before = known, 0
+    while True:
         good = counted.join(scores, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.count("*").alias("n"))
         good = good.where(F.col("n") >= MIN_SUPPORT).join(sizes, "pattern")
-        good = good.select("pattern", "kind", (F.col("sum") / F.col("size")).alias("score")).where(F.col("score") >= MIN_SCORE)
+        good = stored(good.select("pattern", "kind", (F.col("sum") / F.col("size")).alias("score")).where(F.col("score") >= MIN_SCORE))
+        now = good.count()
+        if now == before:  # scores only rise, so good patterns stay good
+            break
+        before = now
         new = edges.join(good, "pattern").groupBy("value", "kind").agg(F.max("score").alias("score"))
         scores = stored(known.unionAll(new.join(known, "value", "left_anti")))
     best = F.max_by("kind", F.struct("score", "kind"))
@@ -144,7 +158,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     A span has start and end (in code points, end exclusive), rank (of its
     kind in ``KINDS``), kind and ``known``: whether its form gave it away, not
-    its context. Spans are sorted by start and kind. Null texts count as empty.
+    its context. Spans are sorted by start and kind. Null texts count as empty,
+    repeated rows give repeated results, and an empty table gives no rows.
     """
     found = stored(mentions(docs).withColumn("row", F.monotonically_increasing_id()))
     items = F.arrays_zip("start", "end", "kind", "value", "before", "around")
@@ -165,15 +180,20 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
 
 def mask(docs: DataFrame) -> DataFrame:
-    """The documents with each personal span replaced by its kind in brackets, as in ``[email]``."""
+    """The documents with each personal span replaced by its kind in brackets, as in ``[email]``.
+
+    All other columns stay as they are, whatever their names. Repeated rows are
+    masked alike, null texts stay null, and an empty table gives no rows.
+    """
     names = docs.columns
+    marks = [free_name(n, names) for n in ("_start", "_end", "_kind")]
     found = find_personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    found = found.select("doc_id", F.col("spans.start").alias("_s"), F.col("spans.end").alias("_e"), F.col("spans.kind").alias("_k"))
+    found = found.select("doc_id", *(F.col(f"spans.{c}").alias(n) for c, n in zip(("start", "end", "kind"), marks)))
 
     def run(batches):
         for batch in batches:
             texts = []
-            for text, *spans in zip(*(batch.column(c).to_pylist() for c in ("text", "_s", "_e", "_k"))):
+            for text, *spans in zip(*(batch.column(c).to_pylist() for c in ("text", *marks))):
                 parts, at = [], 0
                 for a, b, kind in zip(*(x or [] for x in spans)):
                     if a >= at:

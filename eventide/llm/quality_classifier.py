@@ -16,7 +16,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.labels import training_rows
+from eventide.llm.arrow import free_name
+from eventide.llm.labels import held_out, training_rows
 
 #: Labelled documents of each class that the rules are fitted on, at most.
 TRAINING_PER_CLASS = 10_000
@@ -122,23 +123,27 @@ def score_expression(rules: list[tuple[Rule, float]], intercept: float, names: l
     return 1 / (1 + F.exp(-total))
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, labels: DataFrame, per_class: int = TRAINING_PER_CLASS) -> DataFrame:
-    """The documents with a ``score`` from 0 to 1: the higher, the likelier is quality label 1.
+def score_quality(
+    docs: DataFrame, labelled: DataFrame, labels: DataFrame, column: str = "score", per_class: int = TRAINING_PER_CLASS
+) -> DataFrame:
+    """The documents with a score from 0 to 1 in ``column``: the higher, the likelier is quality label 1.
 
     Rules are fitted on a sample of ``labelled`` documents, at most
-    ``per_class`` of each class. Every document gets a score, also with an
-    empty or null text. Without labels all scores are equal.
+    ``per_class`` of each class; labels of held-out documents are never used.
+    Every document gets a score, also with an empty or null text, and repeated
+    rows get equal ones. Without labels all scores are equal. An empty table
+    gives no rows. A column of the same name is replaced.
     """
     sample = training_rows(labelled, labels, "quality", per_class)
     rows = sample.select("y", *(c.alias(n) for n, c in statistics(F.col("text")).items())).toPandas()
     values = rows.drop(columns="y").to_numpy(float)
-    prior = labels.where(F.col("quality").isin(0, 1)).agg(F.avg(F.col("quality"))).first()[0] if len(rows) else 0.5
+    prior = labels.where(~held_out() & F.col("quality").isin(0, 1)).agg(F.avg(F.col("quality"))).first()[0] if len(rows) else 0.5
     rules, intercept = fit(values, rows["y"].to_numpy(float))
     if rules:  # the sample may hold the classes in other shares than the labels do
         share = rows["y"].mean()
         intercept += float(np.log(prior / (1 - prior)) - np.log(share / (1 - share)))
-    found = {f"_stat_{n}": c for n, c in statistics(F.col("text")).items()}
+    found = {free_name(f"_stat_{n}", docs.columns): c for n, c in statistics(F.col("text")).items()}
     # A generated row, so that a filter on the score doesn't compute the statistics anew for every rule.
     row = F.struct(*(c.alias(n) for n, c in found.items()))
-    scored = docs.select("*", F.inline(F.array(row))).withColumn("score", score_expression(rules, intercept, list(found)))
+    scored = docs.select("*", F.inline(F.array(row))).withColumn(column, score_expression(rules, intercept, list(found)))
     return scored.drop(*found)

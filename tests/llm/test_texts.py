@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from eventide.llm import pii, quality_classifier, quality_rules, toxicity
+from eventide.llm.labels import held_out
 from tests.llm.rows import ODD_TEXTS, by_id, documents, invented_texts
 
 PATTERNS = {
@@ -69,6 +70,33 @@ def test_contexts_discover_identifiers_with_spaces(spark):
     assert [masked[i][0] for i in (61, 64, 67)] == ["please dial [phone]", "dial [phone], or come at 10 30", spaced[2]]
 
 
+def test_contexts_read_whole_words_at_any_distance(spark):
+    # Invented contact lines: a long word or much white space in front of the number.
+    long, gap = "telephone" * 9, " " * 300
+    known = [f"text {long} +1 (988) 555-24{i:02}" for i in range(20)] + [f"text ring{gap}+1 (988) 555-25{i:02}" for i in range(20)]
+    more = [f"{long} 555-0199", f"x{long[1:]} 555-0198", "ring 555-0197"]
+    masked = by_id(pii.mask(documents(spark, known + more)), "text")
+    assert [masked[3 * i + 1][0] for i in (40, 41, 42)] == [f"{long} [phone]", more[1], "ring [phone]"]
+
+
+def test_discovery_goes_on_while_new_patterns_appear(spark, monkeypatch):
+    monkeypatch.setattr(pii, "MIN_SCORE", 0.3)
+    # Invented numbers: each word shares some with the word before it, and only the first stands by known ones.
+    texts = [f"first +1 (988) 555-24{i:02}" for i in range(30)]
+    for pair, n in ((("first", "second"), 12), (("second", "third"), 5), (("third", "fourth"), 3)):
+        texts += [f"{word} 77-{n}/{'abcdefghijkl'[i]}" for i in range(n) for word in pair]
+    masked = by_id(pii.mask(documents(spark, texts)), "text")
+    assert {t for t, in masked.values()} == {f"{word} [phone]" for word in ("first", "second", "third", "fourth")}
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    docs = documents(spark, ["mail a.b@c.de", None]).selectExpr("*", "1 AS _s", "2 AS _e", "3 AS _k", "4 AS _start", "5 AS kind")
+    rows = pii.mask(docs).orderBy("doc_id").collect()
+    assert rows[0].asDict() | {"text": None} == docs.orderBy("doc_id").first().asDict() | {"text": None}
+    assert [r["text"] for r in rows] == ["mail [email]", None]
+    assert pii.mask(docs.limit(0)).count() == 0
+
+
 def plain_figures(text: str | None) -> tuple:
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -110,6 +138,22 @@ def test_quality_rules_separate_held_out_documents(spark):
     assert ((rows["score"] >= 0.3) == (rows["quality"] == 1)).mean() > 0.97
 
 
+def test_labels_of_held_out_documents_change_nothing(spark):
+    texts = [(t or "") if i % 3 else re.sub(r"\b ", "### ", t or "") for i, t in enumerate(invented_texts(300, seed=8))]
+    docs, labels = labelled(spark, texts, lambda t: "###" not in t, "quality")
+    labels = labels.withColumn("toxic", 1 - F.col("quality"))
+    flipped = labels.select("doc_id", *(F.when(held_out(), 1 - F.col(c)).otherwise(F.col(c)).alias(c) for c in ("quality", "toxic")))
+    scores = [by_id(quality_classifier.score_quality(docs, docs, some), "score") for some in (labels, flipped)]
+    assert scores[0] == scores[1] and len(set(scores[0].values())) > 1
+    assert by_id(toxicity.score_toxicity(docs, labels), "score") == by_id(toxicity.score_toxicity(docs, flipped), "score")
+
+
+def test_quality_score_goes_into_the_column_asked_for(spark):
+    docs, labels = labelled(spark, ["a b", None], lambda t: True, "quality")
+    rows = quality_classifier.score_quality(docs.withColumn("score", F.lit(-5.0)), docs, labels, "_score").collect()
+    assert {r["score"] for r in rows} == {-5.0} and all(0 <= r["_score"] <= 1 for r in rows)
+
+
 def test_scores_without_labels_and_of_odd_texts(spark):
     docs, labels = labelled(spark, ODD_TEXTS, lambda t: True, "quality")
     for some in (labels, labels.limit(0)):
