@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import line_dedup, ngram_join, packing, pii, quality_classifier
+from eventide.llm.arrow import free_name
 from eventide.llm.jobs import MIN_QUALITY
 from eventide.llm.vocabulary import tokenizer_path
 from eventide.session import run_folder
@@ -25,7 +26,8 @@ def with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of low quality."""
     labels = read_table(spark, data_dir, "labels")
-    return quality_classifier.score_quality(docs, docs, labels).where(F.col("score") >= MIN_QUALITY).select(*docs.columns)
+    score = free_name("score", docs.columns)
+    return quality_classifier.score_quality(docs, docs, labels, score).where(F.col(score) >= MIN_QUALITY).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
