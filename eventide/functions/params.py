@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Integer-slot parameters; every other key is read from the string slot.
-INT_PARAMS = ("ga_session_id", "ga_session_number", "engagement_time_msec", "duration_ms")
-
 
 def _position(key: str, params: str) -> Column:
     return F.array_position(F.col(f"{params}.key"), F.lit(key))
@@ -33,11 +30,6 @@ def param_int(key: str, params: str = "event_params") -> Column:
     return F.get(F.col(f"{params}.value.int_value"), _position(key, params) - 1)
 
 
-def param(key: str, params: str = "event_params") -> Column:
-    """The slot a report uses for this key."""
-    return param_int(key, params) if key in INT_PARAMS else param_string(key, params)
-
-
 def event_day(col: str = "event_date") -> Column:
     """The ``yyyyMMdd`` day shard as a date; NULL when malformed."""
     return F.try_to_date(F.col(col), "yyyyMMdd")

@@ -388,7 +388,8 @@ def style_totals(spark: SparkSession, data_dir: str, start: date | None = None,
 
 def style_rank(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
     """Styles ranked by generations over a date range."""
-    return styles.style_rank(style_range(spark, data_dir, start, end), style_usage(spark, data_dir))
+    start, end = start or DEFAULT_STYLE_RANGE[0], end or DEFAULT_STYLE_RANGE[1]
+    return styles.style_rank(style_usage(spark, data_dir), start, end)
 
 
 # -- stream health -------------------------------------------------------------

@@ -225,14 +225,15 @@ def funnel_by_country(log: DataFrame, spec: FunnelSpec) -> DataFrame:
 def funnel_by_source(log: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Period funnel for the member devices of each install source.
 
-    One aggregation per device collects both its step masks and the set of
-    sources its referrer events name (a handful per device, merged map-side
-    like the masks), then each device is counted once under each of its
-    sources: one scan and one shuffle, and no join of two device-sized sides.
+    Events are combined per device and source first, so that only a device's
+    distinct sources are collected, with the masks of all its rows. Then each
+    device is counted once under each of its sources: one scan, and no join of
+    two device-sized sides.
     """
     src = F.when(F.col("event_name") == REFERRER_EVENT, param_string("utm_source"))
     rows = step_masks(log.withColumn("_source", src), spec, keys=("_source",))
-    per_device = rows.where(F.col(DEVICE).isNotNull()).groupBy(DEVICE).agg(
+    per_source = device_masks(rows.where(F.col(DEVICE).isNotNull()), spec, ("_source",))
+    per_device = per_source.groupBy(DEVICE).agg(
         *[F.bit_or(c).alias(c) for c in spec.mask_columns], F.collect_set("_source").alias("_sources")
     )
     members = per_device.select(DEVICE, *spec.mask_columns, F.explode("_sources").alias("source"))

@@ -59,15 +59,23 @@ def _sum_counts(has_device: Column) -> list[Column]:
     ]
 
 
+def _combined(rows: DataFrame, keys: list[str], *flags: Column) -> DataFrame:
+    """Event rows combined by the keys, with their smallest feature name as ``feat``.
+
+    The name is a key at first: a minimum of texts would make Spark sort all rows.
+    """
+    per_name = rows.groupBy(*keys, "feature_name").agg(*flags)
+    return per_name.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in COUNTS], F.max("is_gen").alias("is_gen"), F.min("feature_name").alias("feat"))
+
+
 def style_usage(log: DataFrame) -> DataFrame:
     """Per style and day, and per style in total (``d`` NULL, ``is_total``).
 
     ``feat`` is the smallest feature name over all of the style's rows ('' if
     none), the same on every row of the style. There is no all-styles row.
     """
-    rows = style_events(log)
     dev = F.col(DEVICE).isNotNull()
-    per_day_device = rows.groupBy("style", "d", DEVICE).agg(*_row_flags(), F.min("feature_name").alias("feat"))
+    per_day_device = _combined(style_events(log), ["style", "d", DEVICE], *_row_flags())
     day = per_day_device.groupBy("style", "d").agg(*_sum_counts(dev), F.min("feat").alias("feat"))
     per_device = per_day_device.groupBy("style", DEVICE).agg(
         *[F.sum(c).alias(c) for c in COUNTS], F.max("is_gen").alias("is_gen"), F.min("feat").alias("feat")
@@ -84,6 +92,38 @@ def _ordered(start: date, end: date) -> tuple[date, date]:
     return (end, start) if start > end else (start, end)
 
 
+def _ranged(usage: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """``style_range`` with each style's generations at any time as ``all_time``, from one pass over the usage table."""
+    if start is not None and end is not None:
+        start, end = _ordered(start, end)
+    day, total = ~F.col("is_total"), F.col("is_total")
+    in_range = day
+    if start is not None:
+        in_range = in_range & (F.col("d") >= F.lit(start))
+    if end is not None:
+        in_range = in_range & (F.col("d") <= F.lit(end))
+    values = (*COUNTS, "gen_users")
+    styles = usage.groupBy("style").agg(
+        F.min(F.when(total, F.col("feat"))).alias("feat"),
+        *[F.sum(F.when(total, F.col(c))).alias(f"t_{c}") for c in values],
+        *[F.sum(F.when(in_range, F.col(c))).alias(f"r_{c}") for c in values],
+        F.count_if(in_range).alias("days"),
+        F.min(F.when(day, F.col("d"))).alias("lo"),
+        F.max(F.when(day, F.col("d"))).alias("hi"),
+    )
+    everything = Window.partitionBy()  # one row per style by now
+    covers = F.lit(True)
+    if start is not None:
+        covers = covers & (F.min("lo").over(everything) >= F.lit(start))
+    if end is not None:
+        covers = covers & (F.max("hi").over(everything) <= F.lit(end))
+    styles = styles.withColumn("covers", F.coalesce(covers, F.lit(True)))
+    picked = [F.when(F.col("covers"), F.col(f"t_{c}")).otherwise(F.coalesce(f"r_{c}", F.lit(0))).cast("long").alias(c) for c in values]
+    exact = (F.col("covers") | (F.col("days") <= 1)).alias("users_exact")
+    out = styles.select("style", "feat", *picked, exact, F.col("t_generates").alias("all_time"))
+    return out.where(sum(F.col(c) for c in COUNTS) > 0)
+
+
 def style_range(usage: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Style usage over a date range, re-summed from the day rows.
 
@@ -92,30 +132,7 @@ def style_range(usage: DataFrame, start: date | None = None, end: date | None =
     ``gen_users`` is then a sum of daily distinct counts, exact only when the
     style has at most one day in range. A missing bound is open.
     """
-    if start is not None and end is not None:
-        start, end = _ordered(start, end)
-    lo = F.lit(start) if start is not None else None
-    hi = F.lit(end) if end is not None else None
-    day = usage.where(~F.col("is_total"))
-    covers_lo = F.lit(True) if lo is None else F.min("d") >= lo
-    covers_hi = F.lit(True) if hi is None else F.max("d") <= hi
-    covers = day.agg(covers_lo & covers_hi).scalar()
-    in_lo = F.lit(True) if lo is None else F.col("d") >= lo
-    in_hi = F.lit(True) if hi is None else F.col("d") <= hi
-    in_range = day.where(in_lo & in_hi)
-    summed = in_range.groupBy("style").agg(
-        *[F.sum(c).cast("long").alias(f"r_{c}") for c in (*COUNTS, "gen_users")],
-        F.count(F.lit(1)).alias("days"),
-    )
-    total = usage.where(F.col("is_total"))
-    joined = total.join(summed, on="style", how="left").withColumn("covers", F.coalesce(covers, F.lit(True)))
-    pick = {
-        c: F.when(F.col("covers"), F.col(c)).otherwise(F.coalesce(F.col(f"r_{c}"), F.lit(0))).cast("long")
-        for c in (*COUNTS, "gen_users")
-    }
-    exact = F.col("covers") | (F.coalesce(F.col("days"), F.lit(0)) <= 1)
-    out = joined.select("style", "feat", *[pick[c].alias(c) for c in (*COUNTS, "gen_users")], exact.alias("users_exact"))
-    return out.where(sum(F.col(c) for c in COUNTS) > 0)
+    return _ranged(usage, start, end).drop("all_time")
 
 
 def style_range_exact(log: DataFrame, start: date, end: date) -> DataFrame:
@@ -123,7 +140,7 @@ def style_range_exact(log: DataFrame, start: date, end: date) -> DataFrame:
     start, end = _ordered(start, end)
     rows = style_events(log)
     in_range = F.col("d").between(F.lit(start), F.lit(end))
-    per_device = rows.groupBy("style", DEVICE).agg(*_row_flags(in_range), F.min("feature_name").alias("feat"))
+    per_device = _combined(rows, ["style", DEVICE], *_row_flags(in_range))
     dev = F.col(DEVICE).isNotNull()
     per_style = per_device.groupBy("style").agg(*_sum_counts(dev), F.min("feat").alias("feat"))
     out = per_style.select("style", F.coalesce("feat", F.lit("")).alias("feat"), *COUNTS, "gen_users")
@@ -139,12 +156,10 @@ def style_totals(ranged: DataFrame) -> DataFrame:
     )
 
 
-def style_rank(ranged: DataFrame, usage: DataFrame) -> DataFrame:
+def style_rank(usage: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """Rank styles by generations in range, then all-time generations, then name."""
-    all_time = usage.where(F.col("is_total")).select("style", F.col("generates").alias("all_time"))
     w = Window.orderBy(F.col("generates").desc(), F.col("all_time").desc(), F.col("style").asc())
-    joined = ranged.join(all_time, on="style", how="left")
-    return joined.select("style", F.row_number().over(w).cast("int").alias("rank"), "generates")
+    return _ranged(usage, start, end).select("style", F.row_number().over(w).cast("int").alias("rank"), "generates")
 
 
 _STYLE_ROWS = """

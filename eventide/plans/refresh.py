@@ -61,21 +61,27 @@ def console_refresh(spark: SparkSession, log: DataFrame, spec: FunnelSpec, targe
     return manifest(stored)
 
 
-def drop_rate_refresh(spark: SparkSession, log: DataFrame, spec: FunnelSpec, target: Target) -> DataFrame:
-    """Store the drop-rate report (newest day first, total row last) and return its rows."""
-    report = funnels.drop_rate_report(funnels.funnel_rates(funnels.feature_funnel(log, spec)))
+def store_drop_rates(spark: SparkSession, funnel: DataFrame, target: Target) -> DataFrame:
+    """Store the drop-rate report of a feature funnel (newest day first, total row last) and return its rows."""
+    report = funnels.drop_rate_report(funnels.funnel_rates(funnel))
     return store_table(spark, report, target, "drop_rate").drop("built_at")
 
 
+def drop_rate_refresh(spark: SparkSession, log: DataFrame, spec: FunnelSpec, target: Target) -> DataFrame:
+    """Store the drop-rate report of the whole log and return its rows."""
+    return store_drop_rates(spark, funnels.feature_funnel(log, spec), target)
+
+
 def stream_health_refresh(
     spark: SparkSession, log: DataFrame, plan: DataFrame, target: Target, stream_id: str = WEB_APP_STREAM
 ) -> DataFrame:
     """Store the six stream health tables of one surface.
 
-    The event inventory is stored first and read back; coverage and journeys
-    are built from the stored copy.
+    The surface's rows are read from the log once and checkpointed for all
+    tables. The event inventory is stored first and read back; coverage and
+    journeys are built from the stored copy.
     """
-    web = log.where(F.col("stream_id") == F.lit(stream_id))
+    web = log.where(F.col("stream_id") == F.lit(stream_id)).checkpoint()
     stored = {"stream_daily": store_table(spark, activity.stream_daily(web, stream_id), target, "stream_daily")}
     inventory = store_table(spark, activity.event_inventory(web, stream_id), target, "event_inventory")
     stored["event_inventory"] = inventory
@@ -92,8 +98,7 @@ def stream_health_refresh(
 def style_report_refresh(spark: SparkSession, log: DataFrame, target: Target) -> DataFrame:
     """Store style usage (day and total rows) and the whole-period style ranking."""
     usage = store_table(spark, styles.style_usage(log), target, "style_usage").drop("built_at")
-    whole = styles.style_range(usage)
-    rank = store_table(spark, styles.style_rank(whole, usage), target, "style_rank")
+    rank = store_table(spark, styles.style_rank(usage), target, "style_rank")
     return manifest({"style_usage": usage, "style_rank": rank})
 
 
@@ -111,11 +116,13 @@ def daily_update(
     """Console, drop-rate and stream-health refreshes in order, on one snapshot.
 
     The three jobs share the same ``log`` DataFrame, whose file listing is
-    fixed when it is created, and one build time. An exception stops the run
+    fixed when it is created, and one build time. The drop-rate report is built
+    from the funnel that the console has stored. An exception stops the run
     before the later jobs; tables already written stay.
     """
     console = console_refresh(spark, log, spec, Target(target.path("console"), target.built_at))
-    drop = drop_rate_refresh(spark, log, spec, Target(target.path("drop_rate"), target.built_at))
+    funnel = spark.read.parquet(f"{target.path('console')}/feature_funnel").drop("built_at")
+    drop = store_drop_rates(spark, funnel, Target(target.path("drop_rate"), target.built_at))
     stream = stream_health_refresh(spark, log, plan, Target(target.path("stream_health"), target.built_at))
     drop_manifest = drop.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("drop_rate").alias("output"), "row_count")
     parts = [

@@ -73,11 +73,13 @@ def event_log_load(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     Valid rows are stored unchanged (repeated rows kept: downstream counts
     count rows) under ``event_store(target)``. Dynamic partition overwrite
-    replaces exactly the partitions a rerun touches; a stored partition whose
-    rows have all become invalid is emptied. Rejected rows carry a ``reason``
-    and lie under ``event_quarantine(target)`` in one folder per source, which
-    a reload of that source replaces. Returns one row per stored (event_date,
-    tier) partition with its row count, read back from the store.
+    replaces exactly the partitions a rerun touches. A stored partition without
+    valid rows in a reloaded source is emptied if that source, and no other, has
+    filled it before; each source's partitions are listed in a folder of its own.
+    Rejected rows carry a ``reason`` and lie under ``event_quarantine(target)`` in
+    one folder per source, which a reload of that source replaces. Returns one
+    row per stored (event_date, tier) partition with its row count, read back
+    from the store.
     """
     store = event_store(target)
     raw = spark.read.schema(S.APP_EVENTS).parquet(source)
@@ -87,17 +89,25 @@ def event_log_load(spark: SparkSession, source: str, target: str) -> DataFrame:
     name = hashlib.sha256(source.encode()).hexdigest()[:16]
     rejected.write.mode("overwrite").parquet(f"{event_quarantine(target)}/source={name}")
 
-    partition = ["event_date", "tier"]  # at most two per calendar day
-    known = F.col("event_date").rlike("^[0-9]{8}$") & F.col("tier").isin(FINAL, INTRADAY)
-    without = rejected.where(known).select(partition).distinct().join(valid.select(partition).distinct(), partition, "left_anti")
-    for day, tier in without.collect():
-        path = f"{store}/event_date={day}/tier={tier}"
-        if path_exists(spark, path):
-            checked.drop(*partition).limit(0).write.mode("overwrite").parquet(path)
+    filled = f"{target.rstrip('/')}/status=filled"
+    columns = "event_date string, tier string, source string"
+    before = spark.read.schema(columns).parquet(filled).distinct().collect() if path_exists(spark, filled) else []  # at most two per day and source
+    now = valid.select("event_date", "tier").distinct()
+    kept = {(r["event_date"], r["tier"]) for r in [*now.collect(), *(r for r in before if r["source"] != name)]}
+    now.coalesce(1).write.mode("overwrite").parquet(f"{filled}/source={name}")
+    for day, tier in {(r["event_date"], r["tier"]) for r in before if r["source"] == name} - kept:
+        checked.drop("event_date", "tier").limit(0).write.mode("overwrite").parquet(f"{store}/event_date={day}/tier={tier}")
     stored = spark.read.schema(S.APP_EVENTS).parquet(store) if path_exists(spark, store) else raw.limit(0)
     return stored.groupBy("event_date", "tier").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def _write_rejected(bad: DataFrame, quarantine: str) -> None:
+    """Store rejected rows in a folder named by their content, so that loading the same rows again adds none."""
+    found = bad.agg(F.count("*"), F.sum(F.xxhash64(*bad.columns).cast("decimal(38,0)"))).first()
+    name = hashlib.sha256(repr(tuple(found)).encode()).hexdigest()[:16]
+    bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={name}")
+
+
 def payment_checks() -> list[tuple[str, Column]]:
     cols = [f.name for f in S.PAYMENTS.fields]
     return [(f"missing_{c}", F.col(c).isNotNull()) for c in cols] + [("negative_amount", F.col("amount") >= 0)]
@@ -124,7 +134,7 @@ def payments_upsert(spark: SparkSession, incoming: DataFrame, store: str, quaran
     new = valid.dropDuplicates(["transaction_id"]).join(known, on="transaction_id", how="left_anti")
     new.select(*cols).write.mode("overwrite").parquet(f"{store.rstrip('/')}/batch={batch}")
     bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch}")
+    _write_rejected(bad, quarantine)
     return read_payment_store(spark, store)
 
 
@@ -169,7 +179,7 @@ def ad_spend_load(spark: SparkSession, incoming: DataFrame, store: str, staging:
         .parquet(store)
     )
     bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    bad.write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch}")
+    _write_rejected(bad, quarantine)
     return read_ad_spend_store(spark, store)
 
 

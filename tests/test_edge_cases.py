@@ -201,7 +201,7 @@ def test_style_rank_ties(spark):
     ]
     lg = events.event_log(frame(spark, rows))
     usage = styles.style_usage(lg)
-    ranked = styles.style_rank(styles.style_range(usage, D(2026, 1, 1), D(2026, 1, 1)), usage).collect()
+    ranked = styles.style_rank(usage, D(2026, 1, 1), D(2026, 1, 1)).collect()
     assert [(r["style"], r["rank"]) for r in sorted(ranked, key=lambda r: r["rank"])] == [("A", 1), ("B", 2)]
     assert {r["style"] for r in styles.style_events(lg).collect()} == {"A", "B"}
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from eventide import jobs
+from eventide.plans import refresh
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -70,3 +72,27 @@ def test_tier_merge_does_not_shuffle_events(spark):
     df = jobs.tier_merge(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["style_usage", "style_range", "style_totals", "style_rank", "style_range_exact"])
+def test_style_reports_read_the_log_once_and_sort_no_events(spark, name):
+    """One pass over the rows, and one over the days for the tier rule."""
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    plan = physical(df).split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") <= 2
+    assert re.findall(r"\w*Aggregate", plan.split("FileScan")[0])[-1] == "HashAggregate"
+
+
+def test_daily_update_reads_the_log_for_four_results(spark, scratch_dir, monkeypatch):
+    """Three console tables and the web rows come from the log, the other tables from what is stored by then."""
+    store, from_log = refresh.store_table, []
+
+    def noted(session, df, target, name):
+        if "app_events" in physical(df):
+            from_log.append(name)
+        return store(session, df, target, name)
+
+    monkeypatch.setattr(refresh, "store_table", noted)
+    jobs.daily_update(spark, data_dir("sf0.001"), f"{scratch_dir}/daily")
+    assert from_log == ["event_daily", "daily_totals", "feature_funnel"]

@@ -207,3 +207,23 @@ def test_reports_from_loaded_store_equal_reports_from_export(spark, spec):
     export = events.event_log(tables.app_events(spark, folder))
     assert spark_rows(funnels.feature_funnel(stored, spec)) == spark_rows(funnels.feature_funnel(export, spec))
     assert spark_rows(activity.daily_totals(stored)) == spark_rows(activity.daily_totals(export))
+
+
+def test_a_source_of_invalid_rows_leaves_other_sources_alone(spark, scratch_dir):
+    target, good, bad = (f"{scratch_dir}/two-sources/{n}" for n in ("store", "good", "bad"))
+    valid, nameless = event("20260101", "open", "a"), event("20260101", "", "a")
+    frame(spark, [valid, valid]).write.parquet(good)
+    frame(spark, [nameless]).write.parquet(bad)
+    stores.event_log_load(spark, good, target)
+    for source in (bad, bad, good):
+        assert [r["row_count"] for r in stores.event_log_load(spark, source, target).collect()] == [2]
+    frame(spark, [nameless]).write.mode("overwrite").parquet(good)  # a corrected export
+    assert stores.event_log_load(spark, good, target).count() == 0
+
+
+def test_rejected_payments_are_stored_once(spark, scratch_dir):
+    store, rejected = (f"{scratch_dir}/rejected-payments/{n}" for n in ("store", "rejected"))
+    rows = spark.createDataFrame([(1, "s", None, None, "web", "p"), (2, None, None, None, "web", "p")], S.PAYMENTS)
+    for _ in range(2):
+        assert stores.payments_upsert(spark, rows, store, rejected).count() == 0
+    assert spark.read.parquet(rejected).count() == 2
