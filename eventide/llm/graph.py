@@ -1,4 +1,4 @@
-"""Connected components and fixed-size membership filters."""
+"""Fixed-size membership filters."""
 
 from __future__ import annotations
 
@@ -7,33 +7,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.arrow import stored
-
-
-def components(links: DataFrame) -> DataFrame:
-    """The smallest reachable node of every linked node: (node, component), from links (a, b).
-
-    Every round hangs each node's larger neighbours, and then the node and its
-    smaller neighbours, under its smallest one, until nothing changes. The
-    number of rounds grows with the logarithm of the longest chain. Nodes keep
-    no neighbour lists: minima are combined before they are shuffled.
-    """
-    links = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u <> v").distinct())
-    before = None
-    while True:
-        both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        links = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = links.groupBy("u").agg(F.min("v").alias("m"))
-        hung = links.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        links = stored(least.select("u", F.col("m").alias("v")).unionAll(hung).distinct())
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(roots)
-
 
 class Filter:
     """A bitmap of 64-bit hashes, always of the same size.

@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.arrow import stored
-from eventide.llm.graph import Filter, components
+from eventide.llm.graph import Filter
 from eventide.llm.lines import hashes, windows, words
+from eventide.operators.persons import components
 
 #: N-grams in more sets than this come last in the order.
 FREQUENT = 10

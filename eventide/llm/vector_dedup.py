@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm.arrow import stored
-from eventide.llm.graph import components
+from eventide.operators.persons import components
 
 #: About how many numbers the vectors of a block have together, and how many vectors are compared with a block at once.
 BLOCK, STRIPE = 1 << 19, 512

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from eventide.llm import line_dedup, ngram_join, vector_dedup
-from eventide.llm.graph import components
+from eventide.operators.persons import components
 from tests.llm.rows import ODD_TEXTS, by_id, documents, invented_texts
 
 
