@@ -1,12 +1,11 @@
 """Web stream health: generation latency and success, session quality, coverage, journeys.
 
-Exact quantiles are computed from the distribution of distinct durations:
-``(group, event, duration) -> rows`` is aggregated first (map-side combined;
-the generation counts come from the same aggregate, so the log is scanned
-once). A coarse running count over one-second buckets finds the bucket
-holding rank ``ceil(q * n)``, and only that bucket's distinct durations are
-ranked, so no window holds more than the number of buckets or a thousand
-values, even for a model with a third of all generations.
+Exact quantiles come from one pass over the log. Rows are counted per distinct
+duration, and these counts are gathered into one-second buckets, which also
+carry the generation counts. A running count over a group's buckets finds the
+one that holds rank ``ceil(q * n)``, and the duration is looked up inside it. No
+row holds more than a thousand durations, even for a model with a third of all
+generations.
 """
 
 from __future__ import annotations
@@ -21,13 +20,14 @@ from eventide.sources.events import LOG_SQL
 
 DEVICE = "user_pseudo_id"
 START, SUCCESS, FAIL = "generate_start", "generate_success", "generate_fail"
+COUNTED = {"starts": START, "ok": SUCCESS, "failed": FAIL}
 UNKNOWN = "(unknown)"
 PAGE_VIEW, SESSION_START = "page_view", "session_start"
 GOOD_RATE, WARN_RATE = 90, 70
 ABNORMAL_PAGES_PER_SESSION = 6
 # Quantile accuracy of the approximate variant (relative rank error 1/accuracy).
 APPROX_ACCURACY = 10000
-# Width of the coarse duration buckets of the exact quantiles, in milliseconds.
+# Width of the duration buckets of the exact quantiles, in milliseconds.
 QUANTILE_BUCKET_MS = 1000
 
 
@@ -44,56 +44,47 @@ def generation_rows(log: DataFrame, stream_id: str = WEB_APP_STREAM, keys: tuple
     )
 
 
-def _distribution(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, event, duration) -> rows: the one aggregate both counts and quantiles use."""
-    return rows.groupBy(*keys, "event_name", "ms").agg(F.count(F.lit(1)).alias("c"))
-
-
-def _counts_from(dist: DataFrame, keys: list[str]) -> DataFrame:
-    def n(name: str) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("event_name") == name, F.col("c"))), F.lit(0)).cast("long")
-
-    return dist.groupBy(*keys).agg(n(START).alias("starts"), n(SUCCESS).alias("ok"), n(FAIL).alias("failed"))
-
-
-def _ceil_rank(n: Column, pct: int | Column) -> Column:
+def _ceil_rank(n: Column, pct: int) -> Column:
     """``ceil(pct / 100 * n)`` in integer arithmetic."""
     top = n * pct + 99
     return ((top - top % 100) / 100).cast("long")
 
 
-def exact_quantiles(dist: DataFrame, keys: list[str], pcts: tuple[int, ...]) -> DataFrame:
-    """Per group: the duration at rank ``ceil(p/100 * n)`` for each percent ``p``.
+def duration_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group and distinct duration (NULL included): starts, successes, failures and all rows (c)."""
+    named = [F.count_if(F.col("event_name") == name).alias(n) for n, name in COUNTED.items()]
+    return rows.groupBy(*keys, "ms").agg(*named, F.count(F.lit(1)).alias("c"))
+
 
-    ``dist`` holds (keys, ..., ms, c) row counts. Two passes keep every window
-    small however many rows one group holds:
+def exact_quantiles(counts: DataFrame, keys: list[str], pcts: tuple[int, ...], sums: tuple[str, ...] = ()) -> DataFrame:
+    """Per group: the duration at rank ``ceil(p/100 * n)`` for each percent ``p`` as ``q<p>``, and the sums of columns.
 
-    1. Coarse: row counts per one-second bucket of the group; a running count
-       over the buckets finds the bucket holding each target rank.
-    2. Fine: only the distinct durations of those buckets (at most
-       ``QUANTILE_BUCKET_MS`` values each) are ranked, from the count before
-       the bucket.
+    ``counts`` holds (keys, ms, c): how many rows have a duration. Rows without
+    a duration have no rank; a group with no other rows has NULL quantiles.
     """
-    counts = dist.where(F.col("ms").isNotNull()).groupBy(*keys, "ms").agg(F.sum("c").alias("c"))
-    counts = counts.withColumn("_b", F.floor(F.col("ms") / F.lit(QUANTILE_BUCKET_MS)).cast("long"))
-    coarse = counts.groupBy(*keys, "_b").agg(F.sum("c").alias("_bc"))
-    running = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    coarse = coarse.withColumn("_cum", F.sum("_bc").over(running)).withColumn(
-        "_n", F.sum("_bc").over(Window.partitionBy(*keys))
-    )
-    wanted = coarse.withColumn("_p", F.explode(F.array(*[F.lit(p) for p in pcts])))
-    rank = _ceil_rank(F.col("_n"), F.col("_p"))
-    before = F.col("_cum") - F.col("_bc")
-    targets = wanted.where((before < rank) & (rank <= F.col("_cum"))).select(
-        *[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_b").alias("_tb"), "_p", (rank - before).alias("_r")
-    )
-    on = [counts[k].eqNullSafe(targets[f"_t_{k}"]) for k in keys] + [counts["_b"] == targets["_tb"]]
-    fine = counts.join(targets, on=on, how="inner")
-    local = Window.partitionBy(*keys, "_p").orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fine = fine.withColumn("_lc", F.sum("c").over(local))
-    return fine.groupBy(*keys).agg(
-        *[F.min(F.when((F.col("_p") == p) & (F.col("_lc") >= F.col("_r")), F.col("ms"))).alias(f"q{p}") for p in pcts]
+    timed = F.col("ms").isNotNull()
+    buckets = counts.groupBy(*keys, F.floor(F.col("ms") / F.lit(QUANTILE_BUCKET_MS)).alias("_b")).agg(
+        F.coalesce(F.sum(F.when(timed, F.col("c"))), F.lit(0)).alias("_n"),
+        F.collect_list(F.when(timed, F.struct("ms", "c"))).alias("_held"),
+        *[F.sum(c).alias(c) for c in sums],
     )
+    group = Window.partitionBy(*keys)
+    running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = buckets.withColumn("_upto", F.sum("_n").over(running)).withColumn("_all", F.sum("_n").over(group))
+    before = F.col("_upto") - F.col("_n")
+
+    def at_rank(pct: int) -> Column:
+        rank = _ceil_rank(F.col("_all"), pct)
+        start = F.struct(before.alias("seen"), F.lit(None).cast("long").alias("ms"))
+
+        def step(state: Column, held: Column) -> Column:
+            reached = F.when(state["seen"] < rank, held["ms"].cast("long")).otherwise(state["ms"])
+            return F.struct((state["seen"] + held["c"]).alias("seen"), reached.alias("ms"))
+
+        found = F.aggregate(F.array_sort("_held"), start, step, lambda state: state["ms"])
+        return F.max(F.when((before < rank) & (rank <= F.col("_upto")), found)).alias(f"q{pct}")
+
+    return ranked.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums], *[at_rank(p) for p in pcts])
 
 
 def generation_health_exact(log: DataFrame, stream_id: str = WEB_APP_STREAM) -> DataFrame:
@@ -103,13 +94,10 @@ def generation_health_exact(log: DataFrame, stream_id: str = WEB_APP_STREAM) ->
     success can still have quantiles.
     """
     keys = ["model_id", "agent_id"]
-    dist = _distribution(generation_rows(log, stream_id), keys)
-    q = exact_quantiles(dist, keys, (50, 95))
-    return _counts_from(dist, keys).join(q, on=keys, how="left").select(
+    counts = duration_counts(generation_rows(log, stream_id), keys)
+    return exact_quantiles(counts, keys, (50, 95), tuple(COUNTED)).select(
         *keys,
-        "starts",
-        "ok",
-        "failed",
+        *COUNTED,
         tenths_of_seconds(F.col("q50")).alias("p50_s"),
         tenths_of_seconds(F.col("q95")).alias("p95_s"),
     )
@@ -138,10 +126,9 @@ def generation_health(log: DataFrame, stream_id: str = WEB_APP_STREAM) -> DataFr
 def generation_health_daily(log: DataFrame, stream_id: str = WEB_APP_STREAM) -> DataFrame:
     """Per day, model and agent: counts and exact median seconds."""
     keys = ["d", "model_id", "agent_id"]
-    dist = _distribution(generation_rows(log, stream_id, ("d",)), keys)
-    q = exact_quantiles(dist, keys, (50,))
-    return _counts_from(dist, keys).join(q, on=keys, how="left").select(
-        *keys, "starts", "ok", "failed", tenths_of_seconds(F.col("q50")).alias("p50_s")
+    counts = duration_counts(generation_rows(log, stream_id, ("d",)), keys)
+    return exact_quantiles(counts, keys, (50,), tuple(COUNTED)).select(
+        *keys, *COUNTED, tenths_of_seconds(F.col("q50")).alias("p50_s")
     )
 
 

@@ -84,6 +84,14 @@ def test_style_reports_read_the_log_once_and_sort_no_events(spark, name):
     assert re.findall(r"\w*Aggregate", plan.split("FileScan")[0])[-1] == "HashAggregate"
 
 
+@pytest.mark.parametrize("name", ["generation_health_exact", "generation_health_daily"])
+def test_exact_quantiles_read_the_log_once(spark, name):
+    """One pass over the rows, and one over the days for the tier rule."""
+    df = getattr(jobs, name)(spark, data_dir("sf0.001"))
+    df.collect()
+    assert physical(df).split("== Initial Plan ==")[0].count("FileScan") <= 2
+
+
 def test_daily_update_reads_the_log_for_four_results(spark, scratch_dir, monkeypatch):
     """Three console tables and the web rows come from the log, the other tables from what is stored by then."""
     store, from_log = refresh.store_table, []
