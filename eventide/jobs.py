@@ -35,7 +35,7 @@ from eventide.operators import (
 )
 from eventide.plans import bundle, console, live, refresh
 from eventide.sources import events, stores, tables
-from eventide.streaming import ConsoleStore, run_incremental_refresh
+from eventide.streaming import BATCH_BYTES, ConsoleStore, run_incremental_refresh
 
 # Defaults for parameterised reports run without arguments: sample settings of
 # the date, version, country, source and search pickers. The style range is
@@ -640,27 +640,33 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- streaming -----------------------------------------------------------------
 
 
-def _incremental(spark: SparkSession, landing: str, data_dir: str, out: str | None) -> ConsoleStore:
+def _incremental(spark: SparkSession, landing: str, data_dir: str, out: str | None, bytes_per_batch: int) -> ConsoleStore:
     root = _out(spark, out, "incremental")
     store = ConsoleStore(f"{root}/store")
-    run_incremental_refresh(spark, landing, store, f"{root}/checkpoint", funnel_spec(spark, data_dir))
+    run_incremental_refresh(spark, landing, store, f"{root}/checkpoint", funnel_spec(spark, data_dir), bytes_per_batch)
     return store
 
 
-def incremental_refresh(spark: SparkSession, landing: str, data_dir: str, out: str | None = None) -> DataFrame:
+def incremental_refresh(
+    spark: SparkSession, landing: str, data_dir: str, out: str | None = None, bytes_per_batch: int = BATCH_BYTES
+) -> DataFrame:
     """Drain landed export files into the console store; returns the stored daily totals.
 
     ``landing`` holds the export files in arrival order; ``data_dir`` supplies
     the funnel spec.
     """
-    return _incremental(spark, landing, data_dir, out).daily_totals(spark)
+    return _incremental(spark, landing, data_dir, out, bytes_per_batch).daily_totals(spark)
 
 
-def streaming_event_daily(spark: SparkSession, landing: str, data_dir: str, out: str | None = None) -> DataFrame:
+def streaming_event_daily(
+    spark: SparkSession, landing: str, data_dir: str, out: str | None = None, bytes_per_batch: int = BATCH_BYTES
+) -> DataFrame:
     """Drain landed export files; returns the stored per-event daily counts."""
-    return _incremental(spark, landing, data_dir, out).event_daily(spark)
+    return _incremental(spark, landing, data_dir, out, bytes_per_batch).event_daily(spark)
 
 
-def streaming_feature_funnel(spark: SparkSession, landing: str, data_dir: str, out: str | None = None) -> DataFrame:
+def streaming_feature_funnel(
+    spark: SparkSession, landing: str, data_dir: str, out: str | None = None, bytes_per_batch: int = BATCH_BYTES
+) -> DataFrame:
     """Drain landed export files; returns the stored feature funnel."""
-    return _incremental(spark, landing, data_dir, out).feature_funnel(spark)
+    return _incremental(spark, landing, data_dir, out, bytes_per_batch).feature_funnel(spark)

@@ -102,24 +102,25 @@ def _to_long(wide: DataFrame, spec: FunnelSpec, keys: list[Column]) -> DataFrame
     return long.join(steps, on="_step", how="inner").drop("_step")
 
 
-def funnel_from_device_days(dd: DataFrame, spec: FunnelSpec) -> DataFrame:
-    """Day rows and period-total rows from the device-day store.
+def funnel_days(dd: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """Day rows from the device-day store."""
+    day = [F.col("d"), F.lit(False).alias("is_total")]
+    return _to_long(_step_counts(dd.groupBy("d"), spec), spec, day).select(*FUNNEL_COLUMNS)
+
 
-    The total comes from a global aggregate, so it is present (with zeros)
-    even when there is no data.
+def funnel_total(per_device: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """Period-total rows from one row of step masks per device.
+
+    They come from a global aggregate, so they are present (with zeros) even
+    when there is no data.
     """
-    day = _to_long(
-        _step_counts(dd.groupBy("d"), spec),
-        spec,
-        [F.col("d"), F.lit(False).alias("is_total")],
-    )
-    per_device = dd.groupBy(DEVICE).agg(*[F.bit_or(c).alias(c) for c in spec.mask_columns])
-    total = _to_long(
-        _step_counts(per_device, spec),
-        spec,
-        [F.lit(None).cast("date").alias("d"), F.lit(True).alias("is_total")],
-    )
-    return day.unionByName(total).select(*FUNNEL_COLUMNS)
+    period = [F.lit(None).cast("date").alias("d"), F.lit(True).alias("is_total")]
+    return _to_long(_step_counts(per_device, spec), spec, period).select(*FUNNEL_COLUMNS)
+
+
+def funnel_from_device_days(dd: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """Day rows and period-total rows from the device-day store."""
+    return funnel_days(dd, spec).unionByName(funnel_total(device_masks(dd, spec, ()), spec))
 
 
 def feature_funnel(log: DataFrame, spec: FunnelSpec) -> DataFrame:

@@ -18,14 +18,17 @@ reads them and ``foreachBatch`` applies each micro-batch:
 3. Per-event daily counts, daily totals and the device-day step masks are
    written with dynamic partition overwrite on ``d``: only touched days are
    replaced.
-4. The funnel's day rows for touched days come from the device-day masks,
-   and the period total is rebuilt from the whole device-day store (one row
-   per device and day), so period distinct counts stay exact.
+4. The funnel's day rows for touched days come from the device-day masks.
+   The period total comes from one row of step masks per device, to which a
+   batch adds the masks of its days. Masks only lose steps when a day's first
+   final rows replace its intraday rows; the devices of such intraday rows are
+   the only ones whose other days are read again.
 
 Distinct counts cannot be kept as running sums, which is why days are
 recomputed rather than incremented. Restart safety comes from the stream
 checkpoint (which files were committed) and from every write being keyed by
-batch id or day.
+batch id or day. The masks per device have two folders that batches fill in
+turn, so a replayed batch still finds what was there before it.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ from eventide.sources.stores import path_exists
 from eventide.specs import FunnelSpec
 
 DEVICE = "user_pseudo_id"
+#: About how much of the landed files one micro-batch reads.
+BATCH_BYTES = 1 << 30
 
 
 @dataclass(frozen=True)
@@ -67,6 +72,10 @@ class ConsoleStore:
         masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
         return self._read(spark, "device_days", f"d date, user_pseudo_id string, {masks}")
 
+    def device_steps(self, spark: SparkSession, spec: FunnelSpec, folder: int) -> DataFrame:
+        masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
+        return self._read(spark, f"device_steps/{folder}", f"user_pseudo_id string, {masks}, as_of bigint")
+
     def feature_funnel(self, spark: SparkSession) -> DataFrame:
         cols = "d date, is_total boolean, feature string, step_order int, step_key string, users bigint, user_active bigint"
         days = self._read(spark, "funnel_days", cols)
@@ -84,8 +93,13 @@ def _replace_days(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("d").parquet(path)
 
 
-def batch_partials(batch: DataFrame, spec: FunnelSpec) -> dict[str, DataFrame]:
-    """Device-level partial aggregates of one batch, keyed by shard day and tier.
+def batch_rows(batch: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """What the partial aggregates need of each event: day, tier, name, device, session (sid) and step masks."""
+    return funnels.step_masks(batch.withColumn("sid", param_int("ga_session_id")), spec, ("event_date", "tier", "event_name", "sid"))
+
+
+def batch_partials(rows: DataFrame, spec: FunnelSpec) -> dict[str, DataFrame]:
+    """Device-level partial aggregates of one batch's rows, keyed by shard day and tier.
 
     ``events``: rows per (event, device); ``sessions``: distinct (device,
     session) pairs; ``masks``: step bits per device. Each merges exactly with
@@ -93,23 +107,21 @@ def batch_partials(batch: DataFrame, spec: FunnelSpec) -> dict[str, DataFrame]:
     day can be recomputed from them without keeping raw rows.
     """
     keys = ("event_date", "tier")
-    events_p = batch.groupBy(*keys, "event_name", DEVICE).agg(F.count(F.lit(1)).alias("n"))
-    sessions_p = (
-        batch.select(*keys, DEVICE, param_int("ga_session_id").alias("sid"))
-        .where(F.col(DEVICE).isNotNull() & F.col("sid").isNotNull())
-        .distinct()
-    )
-    masks_p = funnels.device_masks(funnels.step_masks(batch, spec, keys), spec, keys)
-    return {"events": events_p, "sessions": sessions_p, "masks": masks_p}
+    sessions = rows.select(*keys, DEVICE, "sid").where(F.col(DEVICE).isNotNull() & F.col("sid").isNotNull())
+    return {
+        "events": rows.groupBy(*keys, "event_name", DEVICE).agg(F.count(F.lit(1)).alias("n")),
+        "sessions": sessions.distinct(),
+        "masks": funnels.device_masks(rows, spec, keys),
+    }
 
 
 def partial_schemas(spec: FunnelSpec) -> dict[str, str]:
-    """Declared schemas of the partial tables (partition columns typed as text)."""
+    """Declared schemas of the partial tables (the day typed as text)."""
     masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
     return {
         "events": "event_date string, tier string, event_name string, user_pseudo_id string, n bigint",
         "sessions": "event_date string, tier string, user_pseudo_id string, sid bigint",
-        "masks": f"event_date string, tier string, user_pseudo_id string, {masks}",
+        "masks": f"event_date string, tier string, user_pseudo_id string, {masks}, batch_id bigint",
     }
 
 
@@ -121,11 +133,47 @@ def _tier_rule(df: DataFrame, days: DataFrame) -> DataFrame:
     return joined.withColumn("d", F.col("_day")).drop("_finals", "_day")
 
 
+def replaced_devices(masks: DataFrame, batch_id: int) -> DataFrame | None:
+    """Devices of earlier intraday rows on days whose first final rows came with this batch; None without such days."""
+    first = masks.groupBy("event_date").agg(
+        F.min(F.when(F.col("tier") == FINAL, F.col("batch_id"))).alias("final"),
+        F.min(F.when(F.col("tier") == INTRADAY, F.col("batch_id"))).alias("intraday"),
+    )
+    # At most one value per calendar day.
+    days = [r[0] for r in first.where((F.col("final") == batch_id) & (F.col("intraday") < batch_id)).collect()]
+    if not days:
+        return None
+    return masks.where((F.col("tier") == INTRADAY) & F.col("event_date").isin(days)).select(DEVICE).distinct()
+
+
+def update_device_steps(
+    spark: SparkSession, batch_id: int, store: ConsoleStore, spec: FunnelSpec, touched: DataFrame, replaced: DataFrame | None
+) -> DataFrame:
+    """Bring the step masks per device up to date with the device-days that the batch touched, and return them."""
+    kept = {i: store.device_steps(spark, spec, i) for i in (0, 1)}
+    as_of = {i: -1 if (last := df.agg(F.max("as_of")).first()[0]) is None else last for i, df in kept.items()}
+    columns = [DEVICE, *spec.mask_columns]
+    earlier = [i for i in kept if 0 <= as_of[i] < batch_id]
+    if earlier:
+        latest = max(earlier, key=as_of.get)
+        rows, folder = kept[latest].select(*columns), 1 - latest
+        if replaced is not None:
+            again = store.device_days(spark, spec).select(*columns).join(replaced, DEVICE, "left_semi")
+            rows = rows.join(replaced, DEVICE, "left_anti").unionByName(again)
+        rows = rows.unionByName(touched.select(*columns))
+    else:
+        rows, folder = store.device_days(spark, spec), min(as_of, key=as_of.get)
+    steps = funnels.device_masks(rows.where(F.col(DEVICE).isNotNull()), spec, ())
+    steps.withColumn("as_of", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(store.path(f"device_steps/{folder}"))
+    return store.device_steps(spark, spec, folder)
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: ConsoleStore, spec: FunnelSpec) -> None:
     """Apply one micro-batch; safe to run again for the same ``batch_id``."""
-    parts = batch_partials(batch, spec)
-    for name, df in parts.items():
+    rows = batch_rows(batch, spec).persist()
+    for name, df in batch_partials(rows, spec).items():
         df.write.mode("overwrite").partitionBy("event_date").parquet(f"{store.partials(name)}/batch_id={batch_id}")
+    rows.unpersist()
     schemas = partial_schemas(spec)
     landed = spark.read.schema(schemas["events"]).parquet(f"{store.partials('events')}/batch_id={batch_id}")
     # Days touched by this batch: at most one value per calendar day.
@@ -147,7 +195,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Con
     days = day_index(ev)
     ev = _tier_rule(ev, days)
     sessions = _tier_rule(merged("sessions"), days)
-    masks = _tier_rule(merged("masks"), days)
+    landed_masks = merged("masks")
+    masks = _tier_rule(landed_masks, days)
 
     per_device = ev.groupBy("d", "event_name", DEVICE).agg(F.sum("n").alias("n"))
     event_daily = per_device.groupBy("d", "event_name").agg(
@@ -168,10 +217,9 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Con
     _replace_days(activity.totals_from_activity(activity_rows), store.path("daily_totals"))
     _replace_days(device_days, store.path("device_days"))
     dd_touched = store.device_days(spark, spec).where(touched(F.col("d")))
-    funnel_days = funnels.funnel_from_device_days(dd_touched, spec).where(~F.col("is_total"))
-    _replace_days(funnel_days, store.path("funnel_days"))
-    total = funnels.funnel_from_device_days(store.device_days(spark, spec), spec).where(F.col("is_total"))
-    total.write.mode("overwrite").parquet(store.path("funnel_total"))
+    _replace_days(funnels.funnel_days(dd_touched, spec), store.path("funnel_days"))
+    steps = update_device_steps(spark, batch_id, store, spec, dd_touched, replaced_devices(landed_masks, batch_id))
+    funnels.funnel_total(steps, spec).write.mode("overwrite").parquet(store.path("funnel_total"))
 
 
 def run_incremental_refresh(
@@ -180,7 +228,7 @@ def run_incremental_refresh(
     store: ConsoleStore,
     checkpoint: str,
     spec: FunnelSpec,
-    bytes_per_batch: int = 1 << 30,
+    bytes_per_batch: int = BATCH_BYTES,
 ) -> None:
     """Process every file that has landed, in arrival order, then stop.
 

@@ -160,6 +160,34 @@ def test_incremental_refresh_equals_batch_after_restart(spark, spec):
     assert (day2["dau"], day2["total_events"]) == (1, 1)
 
 
+def test_several_batches_in_one_run_equal_the_batch_result(spark, spec):
+    root = fresh("batches")
+    landing, store = f"{root}/landing", ConsoleStore(f"{root}/store")
+    parts = _arrivals()
+    for i, rows in enumerate(parts):
+        frame(spark, rows).coalesce(1).write.parquet(f"{landing}/arrival={i}")
+    run_incremental_refresh(spark, landing, store, f"{root}/checkpoint", spec, bytes_per_batch=1)
+    log = events.event_log(frame(spark, [r for p in parts for r in p]))
+    assert spark_rows(store.feature_funnel(spark)) == spark_rows(funnels.feature_funnel(log, spec))
+    assert max(store.device_steps(spark, spec, i).agg(F.max("as_of")).first()[0] for i in (0, 1)) == 2
+
+
+def test_final_rows_take_steps_back_and_the_last_batch_can_run_again(spark, spec):
+    """A device keeps the steps of its other days when a day's final rows replace its intraday rows."""
+    step = params(feature_name="I2I")
+    parts = [
+        [event("20260101", "home_view", "a"), event("20260102", "iap_view", "a", step, tier="intraday")],
+        [event("20260102", "home_view", "b"), event("20260103", "home_view", "b")],
+        [event("20260103", "iap_view", "c", step)],
+    ]
+    store = ConsoleStore(f"{fresh('back')}/store")
+    for i, rows in enumerate(parts):
+        for _ in range(2):
+            apply_batch(spark, frame(spark, rows), i, store, spec)
+            log = events.event_log(frame(spark, [r for p in parts[: i + 1] for r in p]))
+            assert spark_rows(store.feature_funnel(spark)) == spark_rows(funnels.feature_funnel(log, spec))
+
+
 def test_replayed_batch_changes_nothing(spark, spec):
     root = fresh("replay")
     store = ConsoleStore(os.path.join(root, "store"))
