@@ -95,7 +95,9 @@ def test_line_bitmaps_are_compressed_bits(spark):
     assert all(np.unpackbits(np.frombuffer(zlib.decompress(r["keep"]), np.uint8))[:2].tolist() == [1, 0] for r in rows)
 
 
-def test_vector_links_against_all_pairs(spark):
+@pytest.mark.parametrize(("passes", "window"), [(0, 1024), (6, 1024), (6, 64)])
+def test_vector_links_against_all_pairs(spark, monkeypatch, passes, window):
+    monkeypatch.setattr(vector_dedup, "WINDOW", window)
     rng = np.random.default_rng(4)
     rows = []
     for label in (0, 1):
@@ -104,6 +106,7 @@ def test_vector_links_against_all_pairs(spark):
             rows += [(label, (centre + rng.normal(size=16) * 0.08).tolist()) for _ in range(rng.integers(1, 4))]
     centre = rng.normal(size=16)
     rows += [(0, (centre + rng.normal(size=16) * 0.03).tolist()) for _ in range(700)]  # one large group
+    rows += [(1, centre.tolist())] * 50  # equal vectors
     rows += [(0, None), (0, [0.0] * 16), (0, [float("nan")] * 16), (0, [None] * 16), (None, [1.0] * 16), (None, [1.0] * 16), (0, []), (0, [1.0])]
     table = [(2 * i, vector, label) for i, (label, vector) in enumerate(rows)]
     vectors = spark.createDataFrame(table, "vec_id bigint, embedding array<double>, label int")
@@ -116,7 +119,7 @@ def test_vector_links_against_all_pairs(spark):
     np.fill_diagonal(linked, False)
     true = dict(zip(ids.tolist(), linked.sum(axis=1).tolist()))
     groups = smallest_reachable([r[0] for r in table], [(int(ids[a]), int(ids[b])) for a, b in zip(*np.nonzero(np.triu(linked)))])
-    found = {r["vec_id"]: r for r in vector_dedup.link_vectors(vectors).collect()}
+    found = {r["vec_id"]: r for r in vector_dedup.link_vectors(vectors, passes=passes).collect()}
     assert found.keys() == groups.keys()
     assert all(r["n_links"] <= true.get(i, 0) for i, r in found.items())  # no link below the threshold
     assert sum(r["n_links"] for r in found.values()) >= 0.99 * sum(true.values())
@@ -124,6 +127,15 @@ def test_vector_links_against_all_pairs(spark):
     assert all(r["kept"] == (r["component_id"] == i) for i, r in found.items())
 
 
+def test_vector_links_of_odd_tables(spark):
+    schema = "vec_id bigint, embedding array<float>, label int"
+    assert vector_dedup.link_vectors(spark.createDataFrame([], schema)).count() == 0
+    rows = spark.createDataFrame([(3, [1.0, 0.0], 0), (3, [1.0, 0.0], 0), (4, [0.0, 1.0], 0), (None, [1.0, 0.0], 0)], schema)
+    found = sorted(map(tuple, vector_dedup.link_vectors(rows.where("vec_id is not null")).collect()))
+    assert found == [(3, 1, 3, True), (3, 1, 3, True), (4, 0, 4, True)]
+    assert vector_dedup.link_vectors(rows).count() == 4
+
+
 def test_copies_that_link_only_with_their_original(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "BLOCK", 1 << 16)  # several blocks
     rng = np.random.default_rng(7)
