@@ -2,31 +2,46 @@
 
 Each document has a tree over its segments. Segments begin where white space
 follows text, where no token reaches across, so their counts add up to the
-document's. A node holds the characters and tokens below it. An edit goes
-down by characters to the segments it touches, encodes them again, with as
-many neighbours as it takes to stand between clean boundaries, and mends the
-sums on the way up.
+document's. Long text without white space is cut between two tokens, which
+leaves the tokens on both sides as they are. A node holds the characters and
+tokens below it. An edit goes down by characters to the segments it touches,
+encodes them again, with as many neighbours as it takes until the outermost
+tokens are those from before the edit, and mends the sums on the way up.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from eventide.llm.arrow import map_batches
-from eventide.llm.vocabulary import byte_level_encoder
+from eventide.llm.vocabulary import ByteLevelEncoder, byte_level_encoder
 
-SEGMENT_CHARS = 512
+#: The least length of segments, and of pieces of text without white space, of which an edit may need three.
+SEGMENT_CHARS, PIECE_CHARS = 512, 256
 BOUNDARY = re.compile(r"(?<=\S)(?=[ \n\t\r])")
+#: Around a cut between tokens: nothing that could begin or end a word.
+WITHIN_WORD = re.compile(r"[^\s']{6}")
+#: How far an edit must be from a cut between tokens; longer than any special token.
+CONTEXT = 64
 
 
-def segments(text: str) -> list[str]:
-    """The text in pieces of at least ``SEGMENT_CHARS`` that begin at clean boundaries."""
+def segments(text: str, encoder: ByteLevelEncoder) -> list[str]:
+    """The text in pieces that have the same tokens by themselves as in the whole text."""
     cuts = [0]
     while found := BOUNDARY.search(text, cuts[-1] + SEGMENT_CHARS):
         cuts.append(found.start())
+    parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+    return [piece for part in parts for piece in (cut_between_tokens(part, encoder) if len(part) > 2 * SEGMENT_CHARS else [part])]
+
+
+def cut_between_tokens(text: str, encoder: ByteLevelEncoder) -> list[str]:
+    """Text with little white space in pieces. Runs of white space are not cut."""
+    cuts = [0]
+    for place in encoder.token_starts(text):
+        if place - cuts[-1] >= PIECE_CHARS and WITHIN_WORD.match(text, place - 3):
+            cuts.append(place)
     return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
 
 
@@ -38,11 +53,11 @@ class SegmentTree:
         self.leaves = len(chars) // 2
 
     @classmethod
-    def build(cls, text: str, count: Callable[[str], int]) -> SegmentTree:
-        parts = segments(text)
+    def build(cls, text: str, encoder: ByteLevelEncoder) -> SegmentTree:
+        parts = segments(text, encoder)
         width = 1 << (len(parts) - 1).bit_length()
         none = [0] * (width - len(parts))
-        tree = cls([0] * width + [*map(len, parts), *none], [0] * width + [*map(count, parts), *none])
+        tree = cls([0] * width + [*map(len, parts), *none], [0] * width + [*(len(encoder.encode(p)) for p in parts), *none])
         for node in range(width - 1, 0, -1):
             tree.add_up(node)
         return tree
@@ -66,26 +81,41 @@ class SegmentTree:
         while leaf := leaf // 2:
             self.add_up(leaf)
 
-    def edit(self, text: str, start: int, removed: int, inserted: str, count: Callable[[str], int]) -> tuple[str, int]:
-        """Replace ``removed`` characters at ``start``; returns the new text and how much of it was encoded."""
+    def edit(self, text: str, start: int, removed: int, inserted: str, encoder: ByteLevelEncoder) -> tuple[str, int]:
+        """Replace ``removed`` characters at ``start``; returns the new text and how many characters were encoded."""
         start = min(max(start, 0), len(text))
         end = min(start + max(removed, 0), len(text))
-        first, a = self.find(start)
-        last, b = self.find(end)
-        b += self.chars[last]
         new = text[:start] + inserted + text[end:]
         grown = len(new) - len(text)
-        while a > 0 and not BOUNDARY.match(new, a):
-            first, a = self.find(a - 1)
-        while b < len(text) and not BOUNDARY.match(new, b + grown):
-            last, low = self.find(b)
+        first, a = self.find(start)
+        last, low = self.find(end)
+        encoded = 0
+        while True:
             b = low + self.chars[last]
+            clean = a == 0 or BOUNDARY.match(new, a), b == len(text) or BOUNDARY.match(new, b + grown)
+            good = [clean[0] or start - a >= CONTEXT, clean[1] or b - end >= CONTEXT]
+            if all(good):
+                part = new[a : b + grown]
+                ids = encoder.encode(part)
+                encoded += len(part)
+                if not clean[0]:
+                    before = text[a : a + self.chars[first]]
+                    good[0] = encoder.encode(before)[0] == ids[0]
+                    encoded += len(before)
+                if not clean[1]:
+                    good[1] = encoder.encode(text[low:b])[-1] == ids[-1]
+                    encoded += b - low
+                if all(good):
+                    break
+            if not good[0]:
+                first, a = self.find(a - 1)
+            if not good[1]:
+                last, low = self.find(b)
         for leaf in range(first + 1, last + 1):
             if self.chars[leaf]:
                 self.put(leaf, 0, 0)
-        part = new[a : b + grown]
-        self.put(first, len(part), count(part))
-        return new, len(part)
+        self.put(first, len(part), len(ids))
+        return new, encoded
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -96,11 +126,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def start():
-        encode = byte_level_encoder(tokenizer_file).encode
+        encoder = byte_level_encoder(tokenizer_file)
 
         def step(columns):
             texts = [t or "" for t in columns["text"].to_pylist()]
-            trees = [SegmentTree.build(t, lambda part: len(encode(part))) for t in texts]
+            trees = [SegmentTree.build(t, encoder) for t in texts]
             return {
                 "doc_id": columns["doc_id"],
                 "text": texts,
@@ -125,7 +155,7 @@ def recount(counted: DataFrame, tokenizer_file: str) -> DataFrame:
     """
 
     def start():
-        encode = byte_level_encoder(tokenizer_file).encode
+        encoder = byte_level_encoder(tokenizer_file)
 
         def step(columns):
             rows = []
@@ -134,7 +164,7 @@ def recount(counted: DataFrame, tokenizer_file: str) -> DataFrame:
             ):
                 tree, before, encoded = SegmentTree(chars, tokens), tokens[1], 0
                 for e in edits or []:
-                    text, n = tree.edit(text, e["start"], e["removed"], e["inserted"] or "", lambda part: len(encode(part)))
+                    text, n = tree.edit(text, e["start"], e["removed"], e["inserted"] or "", encoder)
                     encoded += n
                 rows.append((text, tree.tokens[1], tree.chars, tree.tokens, before, encoded))
             return {"doc_id": columns["doc_id"]} | dict(zip(list(kinds)[1:], zip(*rows)))

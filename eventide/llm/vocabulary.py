@@ -66,6 +66,11 @@ class ByteLevelEncoder:
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
+    def token_starts(self, text: str) -> list[int]:
+        """Where tokens start, but for the first one and those that start within a character."""
+        places = self.tokenizer.encode(text, add_special_tokens=False).offsets
+        return [start for (_, end), (start, _) in zip(places, places[1:]) if end <= start]
+
 
 @lru_cache(maxsize=2)
 def byte_level_encoder(path: str) -> ByteLevelEncoder:

@@ -87,19 +87,29 @@ def test_counts_follow_edits(spark):
     rng = random.Random(5)
     encoder = ByteLevelEncoder(tokenizer_path(BYTES))
 
-    def count(text):
-        return len(encoder.encode(text))
-
-    for text in [*(t or "" for t in ODD_TEXTS), *(" ".join(rng.choices(PIECES, k=900)) for _ in range(15))]:
-        tree = token_counts.SegmentTree.build(text, count)
+    unspaced = [p for p in PIECES if not p.isspace()]
+    texts = [" ".join(rng.choices(PIECES, k=900)) for _ in range(15)] + ["".join(rng.choices(unspaced, k=2500)) for _ in range(15)]
+    texts += ["".join(rng.choices("abcdeft", k=9000)) for _ in range(10)] + ["a" * 5000, "<|endoftext|" * 400, "日本" * 2000]
+    for text in [*(t or "" for t in ODD_TEXTS), *texts]:
+        tree = token_counts.SegmentTree.build(text, encoder)
         for _ in range(12):
             edit = rng.randint(0, len(text) + 3), rng.choice([0, 1, 5, 700]), "".join(rng.choices(PIECES, k=rng.choice([0, 1, 9])))
             expected = text[: edit[0]] + edit[2] + text[min(edit[0], len(text)) + edit[1] :]
-            text, _ = tree.edit(text, *edit, count)
+            text, _ = tree.edit(text, *edit, encoder)
             assert text == expected
             assert (tree.tokens[1], tree.chars[1]) == (len(plain(BYTES, text)), len(text))
 
 
+def test_one_letter_in_a_long_word_encodes_little():
+    encoder, rng = ByteLevelEncoder(tokenizer_path(BYTES)), random.Random(6)
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100_000))
+    tree = token_counts.SegmentTree.build(text, encoder)
+    for place in [0, 99_999, *rng.choices(range(100_000), k=60)]:
+        text, encoded = tree.edit(text, place, 1, "q", encoder)
+        assert encoded < 2500
+    assert tree.tokens[1] == len(plain(BYTES, text))
+
+
 def test_recounted_documents(spark):
     docs = documents(spark, ODD_TEXTS + ["some words here " * 300])
     path = tokenizer_path(BYTES)
