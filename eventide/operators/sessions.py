@@ -50,15 +50,22 @@ def event_transitions(log: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     ``next_name`` is NULL where a session ends. Events at the same time are in
     the order of their names; rows equal in time and name are one event. Pairs
     within an hour come from that hour's rows, pairs across hours from the
-    first and last event of each hour.
+    first and last event of each hour. Equal rows lie side by side in that
+    order, so that one sort, which can spill, finds both them and the pairs.
     """
     keys = [*SESSION, "hour"]
-    rows = _session_rows(log).withColumn("hour", F.date_trunc("hour", "event_ts")).repartition(*keys)
-    events = rows.distinct().where(_chosen(rules))
-    following = F.lead("event_name").over(Window.partitionBy(*keys).orderBy("event_ts", "event_name"))
-    inside = events.select(*SESSION, "event_name", following.alias("next_name")).where("next_name IS NOT NULL")
-    moment = F.struct("event_ts", "event_name")
-    hours = events.groupBy(*keys).agg(F.min(moment)["event_name"].alias("first"), F.max(moment)["event_name"].alias("event_name"))
+    rows = _session_rows(log).where(_chosen(rules)).withColumn("hour", F.date_trunc("hour", "event_ts")).repartition(*keys)
+    in_order = Window.partitionBy(*keys).orderBy("event_ts", "event_name")
+    events = rows.select(
+        *keys,
+        "event_ts",
+        "event_name",
+        F.lead("event_ts").over(in_order).alias("next_ts"),
+        F.lead("event_name").over(in_order).alias("next_name"),
+        F.first("event_name").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("first"),
+    )
+    inside = events.where("next_ts > event_ts OR next_name <> event_name").select(*SESSION, "event_name", "next_name")
+    hours = events.where("next_ts IS NULL")
     across = hours.select(*SESSION, "event_name", F.lead("first").over(Window.partitionBy(*SESSION).orderBy("hour")).alias("next_name"))
     pair = ["event_name", "next_name"]
     per_session = inside.unionAll(across).groupBy(*SESSION, *pair).agg(F.count("*").alias("times"))

@@ -104,3 +104,10 @@ def test_daily_update_reads_the_log_for_four_results(spark, scratch_dir, monkeyp
     monkeypatch.setattr(refresh, "store_table", noted)
     jobs.daily_update(spark, data_dir("sf0.001"), f"{scratch_dir}/daily")
     assert from_log == ["event_daily", "daily_totals", "feature_funnel"]
+
+
+def test_event_transitions_hash_no_event_rows(spark):
+    """Equal events are found in the sorted rows: a hash table of them would not fit a task on a large log."""
+    plan = physical(jobs.event_transitions(spark, data_dir("sf0.001")))
+    assert "Window" in plan
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*event_ts", plan)
