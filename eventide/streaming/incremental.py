@@ -4,8 +4,8 @@ Export files land in a folder in arrival (``loaded_at``) order. A file stream
 reads them and ``foreachBatch`` applies each micro-batch:
 
 1. The batch is reduced to device-level partial aggregates per shard day and
-   tier (rows per event and device, distinct device sessions, step masks per
-   device), stored under ``partials/<table>/batch_id=<id>/event_date=<day>``
+   tier (rows per event and device, distinct device sessions, one row per
+   device with its rows and step masks), stored under ``partials/<table>/batch_id=<id>/event_date=<day>``
    with overwrite of that batch's own folder, so replaying a batch after a
    failure rewrites the same files instead of adding copies. Raw rows are
    not kept: the partials are what a day's recomputation needs, and they
@@ -15,10 +15,10 @@ reads them and ``foreachBatch`` applies each micro-batch:
    the tier rule: once a day has a final row, its intraday rows stop
    counting. A late row therefore revises only its own day, and nothing is
    dropped for lateness.
-3. Per-event daily counts, daily totals and the device-day step masks are
-   written with dynamic partition overwrite on ``d``: only touched days are
-   replaced.
-4. The funnel's day rows for touched days come from the device-day masks.
+3. Per-event daily counts and the device-days are written with dynamic
+   partition overwrite on ``d``: only touched days are replaced.
+4. The daily totals and the funnel's day rows for touched days come from the
+   device-days, so that rows per event are read for the event counts alone.
    The period total comes from one row of step masks per device, to which a
    batch adds the masks of its days. Masks only lose steps when a day's first
    final rows replace its intraday rows; the devices of such intraday rows are
@@ -70,7 +70,7 @@ class ConsoleStore:
 
     def device_days(self, spark: SparkSession, spec: FunnelSpec) -> DataFrame:
         masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
-        return self._read(spark, "device_days", f"d date, user_pseudo_id string, {masks}")
+        return self._read(spark, "device_days", f"d date, user_pseudo_id string, {masks}, n bigint, is_new int")
 
     def device_steps(self, spark: SparkSession, spec: FunnelSpec, folder: int) -> DataFrame:
         masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
@@ -98,20 +98,26 @@ def batch_rows(batch: DataFrame, spec: FunnelSpec) -> DataFrame:
     return funnels.step_masks(batch.withColumn("sid", param_int("ga_session_id")), spec, ("event_date", "tier", "event_name", "sid"))
 
 
+def _combined_masks(spec: FunnelSpec) -> list[Column]:
+    return [F.bit_or(c).alias(c) for c in spec.mask_columns]
+
+
 def batch_partials(rows: DataFrame, spec: FunnelSpec) -> dict[str, DataFrame]:
     """Device-level partial aggregates of one batch's rows, keyed by shard day and tier.
 
     ``events``: rows per (event, device); ``sessions``: distinct (device,
-    session) pairs; ``masks``: step bits per device. Each merges exactly with
-    the same table of other batches (counts add, sets union, masks OR), so a
-    day can be recomputed from them without keeping raw rows.
+    session) pairs; ``devices``: rows, first opening and step bits per device.
+    Each merges exactly with the same table of other batches (counts add, sets
+    union, masks OR), so a day can be recomputed from them without keeping raw
+    rows.
     """
     keys = ("event_date", "tier")
+    counted = [F.count(F.lit(1)).alias("n"), F.max((F.col("event_name") == "first_open").cast("int")).alias("is_new")]
     sessions = rows.select(*keys, DEVICE, "sid").where(F.col(DEVICE).isNotNull() & F.col("sid").isNotNull())
     return {
         "events": rows.groupBy(*keys, "event_name", DEVICE).agg(F.count(F.lit(1)).alias("n")),
         "sessions": sessions.distinct(),
-        "masks": funnels.device_masks(rows, spec, keys),
+        "devices": rows.groupBy(*keys, DEVICE).agg(*_combined_masks(spec), *counted),
     }
 
 
@@ -121,7 +127,7 @@ def partial_schemas(spec: FunnelSpec) -> dict[str, str]:
     return {
         "events": "event_date string, tier string, event_name string, user_pseudo_id string, n bigint",
         "sessions": "event_date string, tier string, user_pseudo_id string, sid bigint",
-        "masks": f"event_date string, tier string, user_pseudo_id string, {masks}, batch_id bigint",
+        "devices": f"event_date string, tier string, user_pseudo_id string, {masks}, n bigint, is_new int, batch_id bigint",
     }
 
 
@@ -133,9 +139,9 @@ def _tier_rule(df: DataFrame, days: DataFrame) -> DataFrame:
     return joined.withColumn("d", F.col("_day")).drop("_finals", "_day")
 
 
-def replaced_devices(masks: DataFrame, batch_id: int) -> DataFrame | None:
+def replaced_devices(devices: DataFrame, batch_id: int) -> DataFrame | None:
     """Devices of earlier intraday rows on days whose first final rows came with this batch; None without such days."""
-    first = masks.groupBy("event_date").agg(
+    first = devices.groupBy("event_date").agg(
         F.min(F.when(F.col("tier") == FINAL, F.col("batch_id"))).alias("final"),
         F.min(F.when(F.col("tier") == INTRADAY, F.col("batch_id"))).alias("intraday"),
     )
@@ -143,7 +149,7 @@ def replaced_devices(masks: DataFrame, batch_id: int) -> DataFrame | None:
     days = [r[0] for r in first.where((F.col("final") == batch_id) & (F.col("intraday") < batch_id)).collect()]
     if not days:
         return None
-    return masks.where((F.col("tier") == INTRADAY) & F.col("event_date").isin(days)).select(DEVICE).distinct()
+    return devices.where((F.col("tier") == INTRADAY) & F.col("event_date").isin(days)).select(DEVICE).distinct()
 
 
 def update_device_steps(
@@ -175,7 +181,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Con
         df.write.mode("overwrite").partitionBy("event_date").parquet(f"{store.partials(name)}/batch_id={batch_id}")
     rows.unpersist()
     schemas = partial_schemas(spec)
-    landed = spark.read.schema(schemas["events"]).parquet(f"{store.partials('events')}/batch_id={batch_id}")
+    landed = spark.read.schema(schemas["devices"]).parquet(f"{store.partials('devices')}/batch_id={batch_id}")
     # Days touched by this batch: at most one value per calendar day.
     day = F.try_to_date("event_date", "yyyyMMdd")
     days_touched = [r[0] for r in landed.select(day).distinct().collect()]
@@ -191,34 +197,31 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Con
         df = spark.read.schema(schemas[name]).parquet(store.partials(name))
         return df.where(touched(day))
 
-    ev = merged("events")
-    days = day_index(ev)
-    ev = _tier_rule(ev, days)
-    sessions = _tier_rule(merged("sessions"), days)
-    landed_masks = merged("masks")
-    masks = _tier_rule(landed_masks, days)
+    landed_devices = merged("devices")
+    days = day_index(landed_devices)
 
-    per_device = ev.groupBy("d", "event_name", DEVICE).agg(F.sum("n").alias("n"))
+    per_device = _tier_rule(merged("events"), days).groupBy("d", "event_name", DEVICE).agg(F.sum("n").alias("n"))
     event_daily = per_device.groupBy("d", "event_name").agg(
         F.sum("n").cast("long").alias("events"), F.count(DEVICE).alias("users")
     )
-    activity_rows = ev.groupBy("d", DEVICE).agg(
-        F.sum("n").alias("n"), F.max((F.col("event_name") == "first_open").cast("int")).alias("is_new")
-    )
-    session_counts = sessions.groupBy("d", DEVICE).agg(F.count_distinct("sid").alias("sessions"))
-    # A NULL day has sessions too; a stand-in lets it join.
-    joinable = F.coalesce("d", F.lit("0001-01-01").cast("date"))
-    session_counts = session_counts.withColumn("_d", joinable).drop("d")
-    activity_rows = activity_rows.withColumn("_d", joinable).join(session_counts, on=["_d", DEVICE], how="left").drop("_d")
-    activity_rows = activity_rows.withColumn("sessions", F.coalesce(F.col("sessions"), F.lit(0)))
-    device_days = masks.groupBy("d", DEVICE).agg(*[F.bit_or(c).alias(c) for c in spec.mask_columns])
-
     _replace_days(event_daily, store.path("event_daily"))
-    _replace_days(activity.totals_from_activity(activity_rows), store.path("daily_totals"))
+
+    devices = _tier_rule(landed_devices, days).groupBy("d", DEVICE)
+    device_days = devices.agg(*_combined_masks(spec), F.sum("n").alias("n"), F.max("is_new").alias("is_new"))
     _replace_days(device_days, store.path("device_days"))
     dd_touched = store.device_days(spark, spec).where(touched(F.col("d")))
     _replace_days(funnels.funnel_days(dd_touched, spec), store.path("funnel_days"))
-    steps = update_device_steps(spark, batch_id, store, spec, dd_touched, replaced_devices(landed_masks, batch_id))
+
+    # Added as rows rather than joined: days and devices may be NULL.
+    sessions = _tier_rule(merged("sessions"), days).select("d", DEVICE, "sid").distinct()
+    sessions = sessions.select("d", DEVICE, F.lit(0).alias("n"), F.lit(0).alias("is_new"), F.lit(1).alias("sessions"))
+    activity_rows = dd_touched.select("d", DEVICE, "n", "is_new", F.lit(0).alias("sessions")).unionByName(sessions)
+    activity_rows = activity_rows.groupBy("d", DEVICE).agg(
+        F.sum("n").alias("n"), F.max("is_new").alias("is_new"), F.sum("sessions").alias("sessions")
+    )
+    _replace_days(activity.totals_from_activity(activity_rows), store.path("daily_totals"))
+
+    steps = update_device_steps(spark, batch_id, store, spec, dd_touched, replaced_devices(landed_devices, batch_id))
     funnels.funnel_total(steps, spec).write.mode("overwrite").parquet(store.path("funnel_total"))
 
 
