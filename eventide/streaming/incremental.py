@@ -3,13 +3,14 @@
 Export files land in a folder in arrival (``loaded_at``) order. A file stream
 reads them and ``foreachBatch`` applies each micro-batch:
 
-1. The batch is reduced to device-level partial aggregates per shard day and
-   tier (rows per event and device, distinct device sessions, one row per
-   device with its rows and step masks), stored under ``partials/<table>/batch_id=<id>/event_date=<day>``
-   with overwrite of that batch's own folder, so replaying a batch after a
-   failure rewrites the same files instead of adding copies. Raw rows are
-   not kept: the partials are what a day's recomputation needs, and they
-   merge exactly (counts add, sets union, masks OR).
+1. The batch is reduced to partial aggregates: per shard day and tier, one row
+   per event, device and session with its number of events and step masks,
+   stored under ``partials/batch_id=<id>/event_date=<day>`` with overwrite of
+   that batch's own folder, so replaying a batch after a failure rewrites the
+   same files instead of adding copies. Raw rows are not kept: the partials
+   are what a day's recomputation needs, and they merge exactly (counts add,
+   sets union, masks OR). All tables come from them, so the batch is read and
+   shuffled once.
 2. The days the batch touches are recomputed from the partials of all
    batches for those days (partition pruning on ``event_date``), applying
    the tier rule: once a day has a final row, its intraday rows stop
@@ -18,7 +19,8 @@ reads them and ``foreachBatch`` applies each micro-batch:
 3. Per-event daily counts and the device-days are written with dynamic
    partition overwrite on ``d``: only touched days are replaced.
 4. The daily totals and the funnel's day rows for touched days come from the
-   device-days, so that rows per event are read for the event counts alone.
+   device-days, which also hold the number of sessions, so that the partials
+   are read for the event counts and the device-days alone.
    The period total comes from one row of step masks per device, to which a
    batch adds the masks of its days. Masks only lose steps when a day's first
    final rows replace its intraday rows; the devices of such intraday rows are
@@ -59,8 +61,9 @@ class ConsoleStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def partials(self, name: str) -> str:
-        return self.path(f"partials/{name}")
+    @property
+    def partials(self) -> str:
+        return self.path("partials")
 
     def event_daily(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "event_daily", "d date, event_name string, events bigint, users bigint")
@@ -70,7 +73,7 @@ class ConsoleStore:
 
     def device_days(self, spark: SparkSession, spec: FunnelSpec) -> DataFrame:
         masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
-        return self._read(spark, "device_days", f"d date, user_pseudo_id string, {masks}, n bigint, is_new int")
+        return self._read(spark, "device_days", f"d date, user_pseudo_id string, {masks}, n bigint, is_new int, sessions bigint")
 
     def device_steps(self, spark: SparkSession, spec: FunnelSpec, folder: int) -> DataFrame:
         masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
@@ -102,33 +105,19 @@ def _combined_masks(spec: FunnelSpec) -> list[Column]:
     return [F.bit_or(c).alias(c) for c in spec.mask_columns]
 
 
-def batch_partials(rows: DataFrame, spec: FunnelSpec) -> dict[str, DataFrame]:
-    """Device-level partial aggregates of one batch's rows, keyed by shard day and tier.
+def batch_partials(rows: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """Partial aggregates of one batch's rows: events and step bits per shard day, tier, event, device and session.
 
-    ``events``: rows per (event, device); ``sessions``: distinct (device,
-    session) pairs; ``devices``: rows, first opening and step bits per device.
-    Each merges exactly with the same table of other batches (counts add, sets
-    union, masks OR), so a day can be recomputed from them without keeping raw
-    rows.
+    They merge exactly with those of other batches (counts add, sets union,
+    masks OR), so a day can be recomputed from them without keeping raw rows.
     """
-    keys = ("event_date", "tier")
-    counted = [F.count(F.lit(1)).alias("n"), F.max((F.col("event_name") == "first_open").cast("int")).alias("is_new")]
-    sessions = rows.select(*keys, DEVICE, "sid").where(F.col(DEVICE).isNotNull() & F.col("sid").isNotNull())
-    return {
-        "events": rows.groupBy(*keys, "event_name", DEVICE).agg(F.count(F.lit(1)).alias("n")),
-        "sessions": sessions.distinct(),
-        "devices": rows.groupBy(*keys, DEVICE).agg(*_combined_masks(spec), *counted),
-    }
-
-
-def partial_schemas(spec: FunnelSpec) -> dict[str, str]:
-    """Declared schemas of the partial tables (the day typed as text)."""
+    return rows.groupBy("event_date", "tier", "event_name", DEVICE, "sid").agg(*_combined_masks(spec), F.count(F.lit(1)).alias("n"))
+
+
+def partial_schema(spec: FunnelSpec) -> str:
+    """Declared schema of the partial aggregates (the day typed as text)."""
     masks = ", ".join(f"{c} bigint" for c in spec.mask_columns)
-    return {
-        "events": "event_date string, tier string, event_name string, user_pseudo_id string, n bigint",
-        "sessions": "event_date string, tier string, user_pseudo_id string, sid bigint",
-        "devices": f"event_date string, tier string, user_pseudo_id string, {masks}, n bigint, is_new int, batch_id bigint",
-    }
+    return f"event_date string, tier string, event_name string, user_pseudo_id string, sid bigint, {masks}, n bigint, batch_id bigint"
 
 
 def _tier_rule(df: DataFrame, days: DataFrame) -> DataFrame:
@@ -139,9 +128,9 @@ def _tier_rule(df: DataFrame, days: DataFrame) -> DataFrame:
     return joined.withColumn("d", F.col("_day")).drop("_finals", "_day")
 
 
-def replaced_devices(devices: DataFrame, batch_id: int) -> DataFrame | None:
+def replaced_devices(partials: DataFrame, batch_id: int) -> DataFrame | None:
     """Devices of earlier intraday rows on days whose first final rows came with this batch; None without such days."""
-    first = devices.groupBy("event_date").agg(
+    first = partials.groupBy("event_date").agg(
         F.min(F.when(F.col("tier") == FINAL, F.col("batch_id"))).alias("final"),
         F.min(F.when(F.col("tier") == INTRADAY, F.col("batch_id"))).alias("intraday"),
     )
@@ -149,7 +138,7 @@ def replaced_devices(devices: DataFrame, batch_id: int) -> DataFrame | None:
     days = [r[0] for r in first.where((F.col("final") == batch_id) & (F.col("intraday") < batch_id)).collect()]
     if not days:
         return None
-    return devices.where((F.col("tier") == INTRADAY) & F.col("event_date").isin(days)).select(DEVICE).distinct()
+    return partials.where((F.col("tier") == INTRADAY) & F.col("event_date").isin(days)).select(DEVICE).distinct()
 
 
 def update_device_steps(
@@ -176,15 +165,12 @@ def update_device_steps(
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: ConsoleStore, spec: FunnelSpec) -> None:
     """Apply one micro-batch; safe to run again for the same ``batch_id``."""
-    rows = batch_rows(batch, spec).persist()
-    for name, df in batch_partials(rows, spec).items():
-        df.write.mode("overwrite").partitionBy("event_date").parquet(f"{store.partials(name)}/batch_id={batch_id}")
-    rows.unpersist()
-    schemas = partial_schemas(spec)
-    landed = spark.read.schema(schemas["devices"]).parquet(f"{store.partials('devices')}/batch_id={batch_id}")
+    landed = f"{store.partials}/batch_id={batch_id}"
+    batch_partials(batch_rows(batch, spec), spec).write.mode("overwrite").partitionBy("event_date").parquet(landed)
+    schema = partial_schema(spec)
     # Days touched by this batch: at most one value per calendar day.
     day = F.try_to_date("event_date", "yyyyMMdd")
-    days_touched = [r[0] for r in landed.select(day).distinct().collect()]
+    days_touched = [r[0] for r in spark.read.schema(schema).parquet(landed).select(day).distinct().collect()]
     if not days_touched:
         return
 
@@ -193,35 +179,25 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Con
         known = F.coalesce(d.isin([t for t in days_touched if t is not None]), F.lit(False))
         return known | d.isNull() if None in days_touched else known
 
-    def merged(name: str) -> DataFrame:
-        df = spark.read.schema(schemas[name]).parquet(store.partials(name))
-        return df.where(touched(day))
-
-    landed_devices = merged("devices")
-    days = day_index(landed_devices)
+    partials = spark.read.schema(schema).parquet(store.partials).where(touched(day))
+    rows = _tier_rule(partials, day_index(partials))
 
-    per_device = _tier_rule(merged("events"), days).groupBy("d", "event_name", DEVICE).agg(F.sum("n").alias("n"))
+    per_device = rows.groupBy("d", "event_name", DEVICE).agg(F.sum("n").alias("n"))
     event_daily = per_device.groupBy("d", "event_name").agg(
         F.sum("n").cast("long").alias("events"), F.count(DEVICE).alias("users")
     )
     _replace_days(event_daily, store.path("event_daily"))
 
-    devices = _tier_rule(landed_devices, days).groupBy("d", DEVICE)
-    device_days = devices.agg(*_combined_masks(spec), F.sum("n").alias("n"), F.max("is_new").alias("is_new"))
+    is_new = F.max((F.col("event_name") == "first_open").cast("int")).alias("is_new")
+    device_days = rows.groupBy("d", DEVICE).agg(
+        *_combined_masks(spec), F.sum("n").alias("n"), is_new, F.count_distinct("sid").alias("sessions")
+    )
     _replace_days(device_days, store.path("device_days"))
     dd_touched = store.device_days(spark, spec).where(touched(F.col("d")))
     _replace_days(funnels.funnel_days(dd_touched, spec), store.path("funnel_days"))
+    _replace_days(activity.totals_from_activity(dd_touched), store.path("daily_totals"))
 
-    # Added as rows rather than joined: days and devices may be NULL.
-    sessions = _tier_rule(merged("sessions"), days).select("d", DEVICE, "sid").distinct()
-    sessions = sessions.select("d", DEVICE, F.lit(0).alias("n"), F.lit(0).alias("is_new"), F.lit(1).alias("sessions"))
-    activity_rows = dd_touched.select("d", DEVICE, "n", "is_new", F.lit(0).alias("sessions")).unionByName(sessions)
-    activity_rows = activity_rows.groupBy("d", DEVICE).agg(
-        F.sum("n").alias("n"), F.max("is_new").alias("is_new"), F.sum("sessions").alias("sessions")
-    )
-    _replace_days(activity.totals_from_activity(activity_rows), store.path("daily_totals"))
-
-    steps = update_device_steps(spark, batch_id, store, spec, dd_touched, replaced_devices(landed_devices, batch_id))
+    steps = update_device_steps(spark, batch_id, store, spec, dd_touched, replaced_devices(partials, batch_id))
     funnels.funnel_total(steps, spec).write.mode("overwrite").parquet(store.path("funnel_total"))
 
 

@@ -200,6 +200,20 @@ def test_replayed_batch_changes_nothing(spark, spec):
     assert before == after
 
 
+def test_device_days_count_sessions_once_across_batches(spark, spec):
+    store = ConsoleStore(f"{fresh('sessions')}/store")
+    parts = [
+        [event("20260101", "home_view", "a", params(ga_session_id=i)) for i in (1, 1, 2)],
+        [event("20260101", "iap_view", "a", params(ga_session_id=2)), event("20260101", "home_view", "a")],
+    ]
+    for i, rows in enumerate(parts):
+        apply_batch(spark, frame(spark, rows), i, store, spec)
+    assert [(r["n"], r["sessions"]) for r in store.device_days(spark, spec).collect()] == [(5, 2)]
+    # One stored row per event, device and session of a batch serves every table.
+    stored = spark.read.parquet(store.partials).groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, stored)) == [(0, 2), (1, 2)]
+
+
 def test_stored_funnel_total_is_exact(spark, spec):
     root = fresh("exact")
     store = ConsoleStore(os.path.join(root, "store"))
