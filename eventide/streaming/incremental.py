@@ -26,6 +26,8 @@ reads them and ``foreachBatch`` applies each micro-batch:
    final rows replace its intraday rows; the devices of such intraday rows are
    the only ones whose other days are read again.
 
+Tables that don't need each other are written at the same time.
+
 Distinct counts cannot be kept as running sums, which is why days are
 recomputed rather than incremented. Restart safety comes from the stream
 checkpoint (which files were committed) and from every write being keyed by
@@ -35,8 +37,11 @@ turn, so a replayed batch still finds what was there before it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,6 +101,14 @@ def _replace_days(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("d").parquet(path)
 
 
+def _together(spark: SparkSession, *jobs: Callable[[], None]) -> None:
+    """Run jobs that don't need each other at the same time: alone, none of them keeps all cores busy."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for running in [pool.submit(inherit(job)) for job in jobs]:
+            running.result()
+
+
 def batch_rows(batch: DataFrame, spec: FunnelSpec) -> DataFrame:
     """What the partial aggregates need of each event: day, tier, name, device, session (sid) and step masks."""
     return funnels.step_masks(batch.withColumn("sid", param_int("ga_session_id")), spec, ("event_date", "tier", "event_name", "sid"))
@@ -186,19 +199,26 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: Con
     event_daily = per_device.groupBy("d", "event_name").agg(
         F.sum("n").cast("long").alias("events"), F.count(DEVICE).alias("users")
     )
-    _replace_days(event_daily, store.path("event_daily"))
-
     is_new = F.max((F.col("event_name") == "first_open").cast("int")).alias("is_new")
     device_days = rows.groupBy("d", DEVICE).agg(
         *_combined_masks(spec), F.sum("n").alias("n"), is_new, F.count_distinct("sid").alias("sessions")
     )
-    _replace_days(device_days, store.path("device_days"))
-    dd_touched = store.device_days(spark, spec).where(touched(F.col("d")))
-    _replace_days(funnels.funnel_days(dd_touched, spec), store.path("funnel_days"))
-    _replace_days(activity.totals_from_activity(dd_touched), store.path("daily_totals"))
 
-    steps = update_device_steps(spark, batch_id, store, spec, dd_touched, replaced_devices(partials, batch_id))
-    funnels.funnel_total(steps, spec).write.mode("overwrite").parquet(store.path("funnel_total"))
+    def replace_total(dd_touched: DataFrame) -> None:
+        steps = update_device_steps(spark, batch_id, store, spec, dd_touched, replaced_devices(partials, batch_id))
+        funnels.funnel_total(steps, spec).write.mode("overwrite").parquet(store.path("funnel_total"))
+
+    def replace_device_days() -> None:
+        _replace_days(device_days, store.path("device_days"))
+        dd_touched = store.device_days(spark, spec).where(touched(F.col("d")))
+        _together(
+            spark,
+            lambda: _replace_days(funnels.funnel_days(dd_touched, spec), store.path("funnel_days")),
+            lambda: _replace_days(activity.totals_from_activity(dd_touched), store.path("daily_totals")),
+            lambda: replace_total(dd_touched),
+        )
+
+    _together(spark, lambda: _replace_days(event_daily, store.path("event_daily")), replace_device_days)
 
 
 def run_incremental_refresh(

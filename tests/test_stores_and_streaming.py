@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import threading
 from decimal import Decimal as Dec
 
 import pytest
@@ -18,7 +19,7 @@ from eventide import specs
 from eventide.operators import activity, funnels
 from eventide.sources import events, stores, tables
 from eventide.streaming import ConsoleStore, run_incremental_refresh
-from eventide.streaming.incremental import apply_batch
+from eventide.streaming.incremental import _together, apply_batch
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 from tests.rows import event, frame, params
@@ -214,6 +215,19 @@ def test_device_days_count_sessions_once_across_batches(spark, spec):
     assert sorted(map(tuple, stored)) == [(0, 2), (1, 2)]
 
 
+def test_independent_writes_of_a_batch_run_at_the_same_time(spark):
+    both, done = threading.Barrier(2, timeout=60), []
+
+    def job():
+        both.wait()
+        done.append(spark.range(3).count())
+
+    _together(spark, job, job)
+    assert done == [3, 3]
+    with pytest.raises(ZeroDivisionError):
+        _together(spark, lambda: None, lambda: 1 / 0)
+
+
 def test_stored_funnel_total_is_exact(spark, spec):
     root = fresh("exact")
     store = ConsoleStore(os.path.join(root, "store"))
