@@ -15,11 +15,12 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from tokenizers import Encoding, Tokenizer
 
 from eventide.llm.arrow import map_batches
-from eventide.llm.vocabulary import as_bytes, load
+from eventide.llm.vocabulary import ID, as_bytes, load
 
 LEAF_CHARS = 16_384
 WINDOW_CHARS = 64
@@ -93,7 +94,9 @@ def encode_long(tokenizer: Tokenizer, text: str, leaf_chars: int = LEAF_CHARS) -
 class WordIds(dict):
     """The ids of words, for vocabularies that drop white space; each word is encoded once while there is room.
 
-    A text's new words are encoded in one call, with a special token between them.
+    A text's new words are encoded in one call, with a special token between
+    them. Ids are kept and joined as bytes (see ``as_bytes``), so that no number
+    of a known word is handled by itself.
     """
 
     def __init__(self, tokenizer: Tokenizer, leaf_chars: int = LEAF_CHARS):
@@ -101,26 +104,24 @@ class WordIds(dict):
         self.tokenizer, self.leaf_chars = tokenizer, leaf_chars
         self.mark_id, self.mark = next((i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items() if t.special)
 
-    def __missing__(self, word: str) -> list[int]:
-        return encode_long(self.tokenizer, word, self.leaf_chars)
+    def __missing__(self, word: str) -> bytes:
+        return as_bytes(encode_long(self.tokenizer, word, self.leaf_chars))
 
     def learn(self, words: list[str]) -> None:
-        ids = self.tokenizer.encode_batch_fast([self.mark.join(words)], add_special_tokens=False)[0].ids
-        at = 0
-        for word in words[:-1]:
-            end = ids.index(self.mark_id, at)
-            self[word] = ids[at:end]
-            at = end + 1
-        self[words[-1]] = ids[at:]
-
-    def encode(self, text: str) -> list[int]:
+        ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(words)], add_special_tokens=False)[0].ids, ID)
+        found, at = ids.tobytes(), 0
+        for word, end in zip(words, [*(np.flatnonzero(ids == self.mark_id) * ID.itemsize).tolist(), len(found)]):
+            self[word] = found[at:end]
+            at = end + ID.itemsize
+
+    def encode(self, text: str) -> bytes:
         if len(self) >= WORDS_KEPT:
             self.clear()
         words = WORD.findall(text)
         new = [w for w in set(words) if w not in self and len(w) <= WORD_CHARS and self.mark not in w]
         if new:
             self.learn(new)
-        return [i for word in words for i in self[word]]
+        return b"".join(map(self.__getitem__, words))
 
 
 def decoder(tokenizer: Tokenizer) -> Callable[[list[int]], str]:
@@ -147,9 +148,9 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LE
             ids = [known.encode(t or "") for t in columns["text"].to_pylist()]
             return {
                 "doc_id": columns["doc_id"],
-                "n_tokens": [len(x) for x in ids],
-                "decoded": [*map(decode, ids)],
-                "ids": [as_bytes(x) for x in ids],
+                "n_tokens": [len(x) // ID.itemsize for x in ids],
+                "decoded": [decode(np.frombuffer(x, ID).tolist()) for x in ids],
+                "ids": ids,
             }
 
         return step

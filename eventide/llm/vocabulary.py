@@ -10,6 +10,8 @@ import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
+#: How ids are stored.
+ID = np.dtype("<u4")
 #: How byte-level vocabularies split a text into words.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters on which libraries may differ in what a letter is, and the start of special tokens.
@@ -33,7 +35,7 @@ def load(path: str) -> Tokenizer:
 
 def as_bytes(ids) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.asarray(ids, dtype="<u4").tobytes()
+    return np.asarray(ids, dtype=ID).tobytes()
 
 
 def byte_letters() -> dict[str, int]:

@@ -35,6 +35,12 @@ def test_joined_halves_equal_the_whole(name):
         assert bpe.encode_long(tokenizer, text, leaf_chars=100) == plain(name, text)
 
 
+def test_ids_of_words_are_joined_as_bytes():
+    known = bpe.WordIds(load(tokenizer_path(WORDS)), leaf_chars=500)
+    for text in [*ODD_TEXTS, *invented_texts(30)] * 2:
+        assert known.encode(text or "") == as_bytes(plain(WORDS, text))
+
+
 def test_encoding_and_decoding_documents(spark):
     docs = documents(spark, ODD_TEXTS + invented_texts(30) + ["word " * 400])
     found = by_id(bpe.encode_and_decode(docs, tokenizer_path(WORDS), leaf_chars=500), "n_tokens", "ids", "decoded")
